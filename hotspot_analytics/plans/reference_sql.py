@@ -1,0 +1,7 @@
+"""Independent SQL statements (DuckDB dialect) for reports that plain SQL can state.
+
+Each statement runs over views named after the tables and must return what the Spark job
+returns; the tests compare the two.  Timestamps are UTC.
+"""
+
+STATEMENTS: dict[str, str] = {}
