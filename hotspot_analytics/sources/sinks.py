@@ -75,6 +75,7 @@ CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 def write_activity_csv(ordered: DataFrame, columns: list[str], path: str | None = None) -> str:
     """Write ordered rows (with ``position``) as RFC 4180 CSV: a header line, then rows in order.
 
+    NULL is an empty cell and the empty string a quoted empty cell, so both survive a read.
     The rows stay range-partitioned by position, so part files concatenated in name order form
     the single CSV document; the header is the first line of the first part.  No rows: an
     empty folder, so the document is empty, without a header.
@@ -94,7 +95,7 @@ def write_activity_csv(ordered: DataFrame, columns: list[str], path: str | None
     document = header.unionByName(body).repartitionByRange("_pos").sortWithinPartitions("_pos").drop("_pos")
     (document.write.mode("errorifexists")
      .option("header", False).option("quote", '"').option("escape", '"').option("quoteAll", False)
-     .option("nullValue", "").option("emptyValue", '""').option("lineSep", "\r\n")
+     .option("nullValue", "").option("emptyValue", '""')
      .csv(target))
     return target
 
@@ -103,7 +104,7 @@ def read_activity_csv(spark, path: str, schema) -> DataFrame:
     """Read an activity CSV written by :func:`write_activity_csv` with the given column types."""
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
     raw = spark.read.schema(text_schema).option("header", False).option("quote", '"').option("escape", '"') \
-        .option("multiLine", True).option("lineSep", "\r\n").csv(path)
+        .option("multiLine", True).option("nullValue", "\u0000").csv(path)
     first = schema.fields[0].name
     rows = raw.filter(~((F.col(first) == first) & (F.col(schema.fields[1].name) == schema.fields[1].name)))
     return rows.select(*[
