@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hotspot_analytics.operators import access, activity, admin, asof, catalog, maintenance, revenue
 from hotspot_analytics.sources import ingest, sinks
-from hotspot_analytics.sources.tables import scan_table
+from hotspot_analytics.sources.tables import scan_log, scan_table
 
 REPORT_AS_OF = "2025-03-30 18:00:00"
 SNAPSHOT_AT = "2025-03-31 00:00:00"
@@ -27,8 +27,11 @@ def token_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.hotspot.rhidKey", None) or DEVELOPMENT_KEY
 
 
+LOG_NAMES = {"handshakes", "purchases", "callbacks", "acks", "heartbeats", "admin_actions", "auth_feed"}
+
+
 def _t(spark, folder, name):
-    return scan_table(spark, folder, name)
+    return scan_log(spark, folder, name) if name in LOG_NAMES else scan_table(spark, folder, name)
 
 
 # ---- scans and ingestion -------------------------------------------------------------------
@@ -333,3 +336,41 @@ def edit_packages(spark, folder):
 
 def delete_packages(spark, folder):
     return sinks.write_snapshot(admin.delete_packages(_t(spark, folder, "packages"), _admin(spark, folder)), "packages")
+
+
+# ---- multi-step jobs -----------------------------------------------------------------------
+
+def export_dashboard(spark, folder, as_of=REPORT_AS_OF):
+    from hotspot_analytics.plans.dashboard import export_dashboard as build
+
+    return build(_t(spark, folder, "client_sessions"), _t(spark, folder, "payments"), _t(spark, folder, "packages"),
+                 as_of)
+
+
+def gateway_sync_cycle(spark, folder, since=SNAPSHOT_AT):
+    from hotspot_analytics.plans.sync_cycle import gateway_sync_cycle as cycle
+
+    out = cycle(_t(spark, folder, "payments"), _t(spark, folder, "packages"), _t(spark, folder, "client_sessions"),
+                ingest.ingest_heartbeats(_t(spark, folder, "heartbeats")), _router_clients(spark, folder),
+                ingest.ingest_acks(_t(spark, folder, "acks")), since)
+    return out["summary"]
+
+
+def apply_admin_actions(spark, folder):
+    from hotspot_analytics.plans.admin_log import apply_admin_actions as apply_log, change_summary
+
+    before = {t: _t(spark, folder, t) for t in ("client_sessions", "payments", "packages")}
+    after = apply_log(before["client_sessions"], before["payments"], before["packages"], _admin(spark, folder))
+    return change_summary(before, after)
+
+
+def purchase_settlement_batch(spark, folder, batch_id=None, since=SNAPSHOT_AT):
+    import hashlib
+
+    from hotspot_analytics.plans.settlement import batch_summary, purchase_settlement_batch as run
+
+    batch_id = batch_id or hashlib.sha1(f"{folder}|{since}".encode()).hexdigest()[:16]
+    out = run(spark, _t(spark, folder, "client_sessions"), _t(spark, folder, "payments"), _t(spark, folder, "packages"),
+              _t(spark, folder, "handshakes"), _t(spark, folder, "purchases"), _t(spark, folder, "callbacks"),
+              token_key(spark), batch_id, since)
+    return batch_summary(out)
