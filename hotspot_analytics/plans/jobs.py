@@ -374,3 +374,87 @@ def purchase_settlement_batch(spark, folder, batch_id=None, since=SNAPSHOT_AT):
               _t(spark, folder, "handshakes"), _t(spark, folder, "purchases"), _t(spark, folder, "callbacks"),
               token_key(spark), batch_id, since)
     return batch_summary(out)
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+def _stream(spark, folder, name):
+    from hotspot_analytics.sources.tables import stream_log
+
+    return stream_log(spark, folder, name)
+
+
+def stream_sessions(spark, folder):
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import jobs as sj
+    from hotspot_analytics.streaming.runner import read_latest, run_to_end
+
+    base = fresh_path(spark, "streams/sessions")
+    run_to_end(sj.sessions_query(_stream(spark, folder, "handshakes"), f"{base}/snapshots", f"{base}/checkpoint"))
+    from hotspot_analytics.schemas import CLIENT_SESSIONS
+
+    return read_latest(spark, f"{base}/snapshots", CLIENT_SESSIONS)
+
+
+def stream_balances(spark, folder, since=SNAPSHOT_AT):
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import jobs as sj
+    from hotspot_analytics.streaming.runner import read_latest, run_to_end
+
+    base = fresh_path(spark, "streams/balances")
+    run_to_end(sj.balances_query(_stream(spark, folder, "heartbeats"), _t(spark, folder, "payments"), since,
+                                 f"{base}/snapshots", f"{base}/checkpoint"))
+    return read_latest(spark, f"{base}/snapshots", "payment_id bigint, gateway_hash string, minutes_left bigint")
+
+
+def stream_auth_queue(spark, folder):
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import jobs as sj
+    from hotspot_analytics.streaming.runner import run_to_end
+
+    base = fresh_path(spark, "streams/auth_queue")
+    query = sj.auth_queue_query(_stream(spark, folder, "payments"), _t(spark, folder, "packages"),
+                                f"{base}/output", f"{base}/checkpoint")
+    run_to_end(query)
+    return spark.read.parquet(f"{base}/output").select(*access.GRANT_COLUMNS)
+
+
+def stream_hourly_revenue(spark, folder):
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import jobs as sj
+    from hotspot_analytics.streaming.runner import read_latest, run_to_end
+
+    base = fresh_path(spark, "streams/hourly_revenue")
+    run_to_end(sj.hourly_revenue_query(_stream(spark, folder, "payments"), f"{base}/snapshots", f"{base}/checkpoint"))
+    return read_latest(spark, f"{base}/snapshots", sj.HOURLY_SCHEMA)
+
+
+def stream_revenue_alerts(spark, folder):
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import jobs as sj
+    from hotspot_analytics.streaming.runner import read_latest, run_to_end
+
+    base = fresh_path(spark, "streams/revenue_alerts")
+    run_to_end(sj.revenue_alerts_query(_stream(spark, folder, "payments"), f"{base}/alerts", f"{base}/checkpoint"))
+    return read_latest(spark, f"{base}/alerts", sj.ALERT_SCHEMA)
+
+
+def stream_log_ingestion(spark, folder):
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import jobs as sj
+    from hotspot_analytics.streaming.runner import completed_batches, run_to_end
+
+    base = fresh_path(spark, "streams/log_ingestion")
+    names = ["handshakes", "purchases", "callbacks", "acks", "heartbeats", "admin_actions", "auth_feed", "router_clients"]
+    parts = []
+    for name in names:
+        run_to_end(sj.log_ingestion_query(name, _stream(spark, folder, name), f"{base}/{name}", f"{base}/{name}/_checkpoint"))
+        for kind in ("accepted", "quarantine"):
+            paths = completed_batches(spark, f"{base}/{name}/{kind}")
+            rows = spark.read.parquet(*paths).agg(F.count(F.lit(1)).alias("rows")) if paths else \
+                spark.range(1).select(F.lit(0).cast("bigint").alias("rows"))
+            parts.append(rows.select(F.lit(name).alias("log"), F.lit(kind).alias("landed"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

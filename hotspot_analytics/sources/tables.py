@@ -28,11 +28,20 @@ def scan_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The log ``name`` under ``folder`` as a streaming source with its declared schema."""
+    """The log ``name`` under ``folder`` as a streaming source with its declared schema.
+
+    The source watches ``folder`` for files named ``<name>.parquet`` (or a folder of that name
+    holding part files), so new files landing there are picked up by later micro-batches.
+    """
+    import os
+
     reader = spark.readStream.schema(schemas.ALL[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if os.path.isdir(path) or "://" in folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
 def scan_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
