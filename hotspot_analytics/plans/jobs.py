@@ -458,3 +458,24 @@ def stream_log_ingestion(spark, folder):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- ledger --------------------------------------------------------------------------------
+
+def _rebuilt(spark, folder, as_of):
+    from hotspot_analytics.operators.ledger import rebuild_ledger as rebuild
+
+    return rebuild(_t(spark, folder, "packages"), _sightings(spark, folder),
+                   ingest.ingest_purchases(_t(spark, folder, "purchases")),
+                   ingest.ingest_callbacks(_t(spark, folder, "callbacks")), ingest.ingest_acks(_t(spark, folder, "acks")),
+                   ingest.ingest_heartbeats(_t(spark, folder, "heartbeats")), token_key(spark), as_of)
+
+
+def rebuild_ledger(spark, folder, as_of=SNAPSHOT_AT):
+    return sinks.write_snapshot(_rebuilt(spark, folder, as_of), "payments")
+
+
+def ledger_reconciliation(spark, folder, as_of=SNAPSHOT_AT):
+    from hotspot_analytics.operators.ledger import ledger_reconciliation as reconcile
+
+    return reconcile(_t(spark, folder, "payments"), _rebuilt(spark, folder, as_of))
