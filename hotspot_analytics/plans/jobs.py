@@ -479,3 +479,18 @@ def ledger_reconciliation(spark, folder, as_of=SNAPSHOT_AT):
     from hotspot_analytics.operators.ledger import ledger_reconciliation as reconcile
 
     return reconcile(_t(spark, folder, "payments"), _rebuilt(spark, folder, as_of))
+
+
+def stream_payment_status(spark, folder, since=SNAPSHOT_AT):
+    """Transitions caused by the messages received after the snapshot export, streamed."""
+    from hotspot_analytics.functions.timeutil import parse_instant
+    from hotspot_analytics.session import fresh_path
+    from hotspot_analytics.streaming import settlement as st
+    from hotspot_analytics.streaming.runner import read_all_batches, run_to_end
+
+    base = fresh_path(spark, "streams/payment_status")
+    cut = F.col("event_ts") >= F.lit(parse_instant(since))
+    messages = st.interleave(*[_stream(spark, folder, n).filter(cut) for n in ("handshakes", "purchases", "callbacks", "acks")])
+    run_to_end(st.payment_status_query(messages, _t(spark, folder, "client_sessions"), _t(spark, folder, "payments"),
+                                       _t(spark, folder, "packages"), token_key(spark), base, f"{base}/checkpoint"))
+    return read_all_batches(spark, f"{base}/transitions", st.TRANSITIONS)
