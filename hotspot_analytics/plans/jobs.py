@@ -31,7 +31,12 @@ LOG_NAMES = {"handshakes", "purchases", "callbacks", "acks", "heartbeats", "admi
 
 
 def _t(spark, folder, name):
-    return scan_log(spark, folder, name) if name in LOG_NAMES else scan_table(spark, folder, name)
+    if name in LOG_NAMES:
+        # Message JSON with a repeated key keeps the last value, as the sending side reads it.
+        if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+            spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        return scan_log(spark, folder, name)
+    return scan_table(spark, folder, name)
 
 
 # ---- scans and ingestion -------------------------------------------------------------------
