@@ -121,6 +121,23 @@ def cutoffs(labelled: DataFrame, strata: int, max_false_rejection: float = MAX_F
     return proven.groupBy("stratum").agg((F.max_by("step", F.struct(gain, "step")) / STEPS).alias("cutoff"))
 
 
+FAILS_BASE = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+KEPT = "not base_failed and not coalesce(junk_share >= cutoff, false)"
+
+
+def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+          stratum: str = "lang") -> tuple[DataFrame, DataFrame]:
+    """The counts of every row with ``stratum`` and ``base_failed``, and the cut-offs learned from them."""
+    counts = quality_counts(docs.select(
+        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), F.col(text).alias("text")))
+    judged = materialize(counts.drop("text").withColumn("base_failed", F.expr(FAILS_BASE)))
+    known = labels.where("quality is not null").groupBy(F.col("doc_id").alias("id")).agg(
+        (F.min("quality") == 1).alias("good"))
+    labelled = judged.where("not base_failed").join(known, F.col("doc_id") == F.col("id"))
+    strata = judged.select("stratum").distinct().count()
+    return judged, materialize(cutoffs(labelled.select("stratum", "junk_share", "good"), strata))
+
+
 def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 stratum: str = "lang") -> DataFrame:
     """The counts and the verdict ``kept`` for every row of ``docs``.
@@ -130,17 +147,22 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     too much repetition.  Other texts are kept unless their junk share reaches the cut-off of
     their stratum; a null stratum is one of its own.  Repeated rows each get a verdict.
     """
-    counts = quality_counts(docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), F.col(text).alias("text")))
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = materialize(counts.drop("text").withColumn("base_failed", failed))
-    known = labels.where("quality is not null").groupBy(F.col("doc_id").alias("id")).agg(
-        (F.min("quality") == 1).alias("good"))
-    labelled = judged.where("not base_failed").join(known, F.col("doc_id") == F.col("id"))
-    strata = judged.select("stratum").distinct().count()
-    chosen = cutoffs(labelled.select("stratum", "junk_share", "good"), strata)
+    judged, chosen = judge(docs, labels, doc_id, text, stratum)
     return judged.join(chosen, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(F.col("junk_share") >= F.col("cutoff"), F.lit(False))).alias("kept"),
-        "junk_share", "cutoff")
+        F.expr(KEPT).alias("kept"), "junk_share", "cutoff")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+              stratum: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`apply_rules` keeps, unchanged.
+
+    Texts are counted again rather than shuffled to meet their verdicts.
+    """
+    _, chosen = judge(docs, labels, doc_id, text, stratum)
+    rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"),
+                       F.col(text).alias("text"))
+    # The row number keeps the filter above the counts; pushed below them it would repeat them many times over.
+    counts = quality_counts(rows).withColumn("base_failed", F.expr(FAILS_BASE)).withColumn(
+        "_number", F.monotonically_increasing_id())
+    return counts.join(chosen, "stratum", "left").where(f"{KEPT} and _number >= 0").select("_row.*")

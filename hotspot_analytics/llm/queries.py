@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotspot_analytics.llm import fingerprints, quality, simhash
+from hotspot_analytics.llm import (fingerprints, language_model, licenses, mixing, packing, pii, quality, simhash,
+                                   toxicity)
 from hotspot_analytics.llm.common import read_table
 
 
@@ -21,3 +22,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
     return quality.apply_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of at most 1024 tokens, one row for each piece."""
+    return packing.pack(read_table(spark, folder, "documents"), packing.read_ranks())
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside the held-out fifth."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return language_model.score_documents(read_table(spark, folder, "documents"), good)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which all documents are used, and reused, for a mix with tempered source weights."""
+    return mixing.mix(read_table(spark, folder, "documents")).select("doc_id", "source", "pass", "block", "place")

@@ -162,3 +162,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = placed.join(groups, "root").select("bits", "component_id")
     return marked.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The row of ``docs`` with the smallest id from each group of near duplicates.
+
+    Of rows that repeat this id one stays.  Rows with a null id stay only if their whole group
+    has none, as one row for all such groups.
+    """
+    groups = near_duplicates(docs, doc_id, text, shingle_words, max_distance)
+    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, F.col(doc_id).eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([doc_id])
