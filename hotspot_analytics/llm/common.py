@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotspot_analytics.session import checkpoint_root
 
@@ -23,3 +24,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: A table of one row for each source or language is broadcast up to this many rows.
+BROADCAST_ROWS = 100_000
+
+
+def attach_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+    """``rows`` left-joined with ``groups``, a table with one short row for each value of ``on``.
+
+    Counted first, a short table is broadcast, so that texts stay where they are and a value that
+    many rows share does not gather them; a longer table is joined by a shuffle.
+    """
+    groups = materialize(groups)
+    return rows.join(F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups, on, "left")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotspot_analytics.llm.common import attach_groups, materialize
+
 #: Entropy of the weights as a share of its maximum, and passes over a source at most.
 EVENNESS, MAX_PASSES = 0.95, 4.0
 BLOCKS = 1000
@@ -87,18 +89,19 @@ def schedule(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     ``last`` is the highest place still used in pass number ``full``; the tokens up to there miss
     the budget by less than one document (and its repeated rows, which share a place).
     """
-    rows = docs.select(F.coalesce(F.col(source), F.lit("")).alias("source"), F.col(doc_id).alias("doc_id"),
-                       token_count(F.col(text)).alias("tokens"))
+    rows = materialize(docs.select(F.coalesce(F.col(source), F.lit("")).alias("source"), F.col(doc_id).alias("doc_id"),
+                                   token_count(F.col(text)).alias("tokens")))
     sizes = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     plan = source_weights(sizes, evenness, max_passes, budget).withColumn("full", F.floor(F.col("passes") + 1e-9)).withColumn(
         "left", (F.col("passes") - F.col("full")) * F.col("tokens")).drop("tokens", "weight")
-    placed = rows.join(plan, "source").withColumn("at", place("doc_id", F.col("full")))
+    plan = materialize(plan)
+    placed = attach_groups(rows, plan, "source").withColumn("at", place("doc_id", F.col("full")))
     slices = placed.groupBy("source", "left", F.shiftright("at", SLICE_BITS).alias("slice")).agg(F.sum("tokens").alias("tokens"))
     before = Window.partitionBy("source").orderBy("slice")
     cut = (slices.withColumn("sum", F.sum("tokens").over(before)).where(F.col("sum") > F.col("left"))
            .groupBy("source").agg(F.min(F.struct("slice", (F.col("sum") - F.col("tokens")).alias("before"))).alias("cut"))
            .select("source", "cut.slice", "cut.before"))
-    inside = placed.join(cut, "source").where(F.shiftright("at", SLICE_BITS) == F.col("slice"))
+    inside = attach_groups(placed, cut, "source").where(F.shiftright("at", SLICE_BITS) == F.col("slice"))
     running = F.sum("tokens").over(Window.partitionBy("source").orderBy("at"))
     ends = (inside.withColumn("sum", F.col("before") + running).where(F.col("sum") <= F.col("left"))
             .groupBy("source").agg(F.max("at").alias("end")))
@@ -118,7 +121,8 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
     """
     plan = schedule(docs, doc_id, source, text, evenness, max_passes, budget).select(
         F.col("source").alias("_source"), F.struct("passes", "full", "last").alias("_plan"))
-    used = docs.drop("pass", "block", "place").join(plan, F.coalesce(F.col(source), F.lit("")) == F.col("_source"))
+    used = docs.drop("pass", "block", "place").withColumn("_source", F.coalesce(F.col(source), F.lit("")))
+    used = attach_groups(used, plan, "_source")
     used = used.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_plan.full"))))
     used = used.withColumn("place", place(doc_id, F.col("pass")))
     used = used.where((F.col("pass") < F.col("_plan.full")) | (F.col("place") <= F.col("_plan.last")))

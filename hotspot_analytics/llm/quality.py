@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotspot_analytics.llm.common import materialize
+from hotspot_analytics.llm.common import attach_groups, materialize
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -135,7 +135,7 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         (F.min("quality") == 1).alias("good"))
     labelled = judged.where("not base_failed").join(known, F.col("doc_id") == F.col("id"))
     strata = judged.select("stratum").distinct().count()
-    return judged, materialize(cutoffs(labelled.select("stratum", "junk_share", "good"), strata))
+    return judged, cutoffs(labelled.select("stratum", "junk_share", "good"), strata)
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -148,7 +148,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     their stratum; a null stratum is one of its own.  Repeated rows each get a verdict.
     """
     judged, chosen = judge(docs, labels, doc_id, text, stratum)
-    return judged.join(chosen, "stratum", "left").select(
+    return attach_groups(judged, chosen, "stratum").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.expr(KEPT).alias("kept"), "junk_share", "cutoff")
 
@@ -165,4 +165,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
     # The row number keeps the filter above the counts; pushed below them it would repeat them many times over.
     counts = quality_counts(rows).withColumn("base_failed", F.expr(FAILS_BASE)).withColumn(
         "_number", F.monotonically_increasing_id())
-    return counts.join(chosen, "stratum", "left").where(f"{KEPT} and _number >= 0").select("_row.*")
+    return attach_groups(counts, chosen, "stratum").where(f"{KEPT} and _number >= 0").select("_row.*")
