@@ -26,8 +26,22 @@ MAX_PAIRS = 500_000
 DISCOUNT = 0.75
 
 
+def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows whose count is so high that at most ``most`` rows have it or a higher one.
+
+    Only the number of rows for each count reaches the driver.
+    """
+    least, rows = 1, 0
+    for n, more in sorted(counts.groupBy(column).count().collect(), reverse=True):
+        rows += more
+        if rows > most:
+            least = n + 1
+            break
+    return counts.where(F.col(column) >= least)
+
+
 def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The ``size`` most frequent lower-case words of all texts."""
+    """The most frequent lower-case words of all texts, ``size`` at most; words that occur once do not count."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,7 +52,7 @@ def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> list[str]:
                 [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    return sorted(r.word for r in most_frequent(materialize(counts.where("n > 1")), "n", size).collect())
 
 
 def numbered(docs: DataFrame, words: list[str]) -> DataFrame:
@@ -121,7 +135,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, size: int = VOCABULA
         "doc_id", "ids", F.coalesce("target", F.lit(False)).alias("target")))
     counts = materialize(pair_counts(texts).where("pair < 0 or background > 1"))
     single = counts.where("pair < 0").toArrow()
-    frequent = counts.where("pair >= 0").orderBy(F.desc("background"), "pair").limit(max_pairs).toArrow()
+    frequent = most_frequent(counts.where("pair >= 0"), "background", max_pairs).toArrow()
     order = np.argsort(frequent["pair"].to_numpy())
     pairs = frequent["pair"].to_numpy()[order]
     tables = [pairs]
