@@ -9,8 +9,14 @@ NUMERIC_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse(col: Column) -> Column:
-    """VARIANT of a JSON text, NULL when it is not valid JSON."""
-    return F.try_parse_json(col)
+    """VARIANT of a JSON text, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value.  Wrapped as the one element of an array and as the one
+    field of an object, a text with anything after its value fails in one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(col))
 
 
 def field(v: Column, path: str) -> Column:

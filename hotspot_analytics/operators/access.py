@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.jsonx import as_text, field, parse
 from hotspot_analytics.functions.text import ascii_lower
-from hotspot_analytics.operators.common import broadcast_if_small
 from hotspot_analytics.schemas import GRANT_COLUMNS
 
 
@@ -32,7 +31,7 @@ def price_rates(packages: DataFrame) -> DataFrame:
 
 def grants_with_rates(grants: DataFrame, packages: DataFrame) -> DataFrame:
     """Left join of grant payments to packages on amount; no match gives package_id NULL, rates 0."""
-    rates = broadcast_if_small(price_rates(packages))
+    rates = price_rates(packages)
     return grants.join(rates, "amount", "left").select(
         F.col("id").alias("payment_id"), "package_id", "gateway_hash", "rhid", "duration_minutes", "mac_address",
         F.coalesce("upload_rate", F.lit(0)).alias("upload_rate"),
@@ -63,7 +62,7 @@ def grant_price_audit(payments: DataFrame, packages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("matching_packages"))
     grants = payments.filter(live_grant_filter()).select(F.col("id").alias("payment_id"), "amount")
     return (
-        grants.join(broadcast_if_small(per_price), "amount", "left")
+        grants.join(per_price, "amount", "left")
         .select("payment_id", "amount", F.coalesce("matching_packages", F.lit(0)).cast("bigint").alias("matching_packages"))
         .filter(F.col("matching_packages") != 1)
     )
@@ -138,6 +137,6 @@ def new_auth_decisions(pending_queue: DataFrame, router_clients: DataFrame) -> D
 
 
 def acknowledgements(decisions: DataFrame) -> DataFrame:
-    """The ACK messages a router sends after authorizing: one '* <rhid>' per AUTH grant."""
+    """The ACK messages a router sends after authorizing: one '* <rhid>' per token."""
     return decisions.filter(F.col("decision") == "AUTH").select(
-        "gateway_hash", "rhid", F.concat(F.lit("* "), F.col("rhid")).alias("payload"))
+        "gateway_hash", "rhid", F.concat(F.lit("* "), F.col("rhid")).alias("payload")).distinct()

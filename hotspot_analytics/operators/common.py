@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: size-checked broadcast, ordered positions, arrival order."""
+"""Helpers shared by the operators: ordered positions, arrival order."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from pyspark.sql import functions as F
 
 from hotspot_analytics.session import checkpoint_root
 
-# A side is broadcast only when a count proves it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df`` for a shuffle join.
-
-    The count runs one cheap job (a limited scan); the hint is never applied blindly.
-    """
-    within = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if within else df
-
-
 def arrival_key(ts: str = "event_ts", seq: str = "seq") -> Column:
     """Sort key of the arrival order: (event_ts, seq)."""
     return F.struct(F.col(ts), F.col(seq))

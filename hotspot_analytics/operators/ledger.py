@@ -6,15 +6,13 @@ before the ACK.  The rebuild keeps the order across kinds instead:
 
 1. Each purchase takes the gateway of its device's latest earlier handshake (as-of join) and
    becomes a PENDING row (first message per checkout id, unless the snapshot has it).
-2. Each accepted callback takes the token of its device's latest earlier handshake; per
-   checkout the last effective callback gives the status, the last success gives session id,
-   token and the time it was paid, and the first failure after that ends the paid interval.
-3. The first ACK of the token inside the paid interval sets ``processed``.
-4. Heartbeats of the payment's gateway after that ACK and inside the interval charge 2 minutes
-   each: counted as the difference of two running counts per gateway, so no payments x
-   heartbeats range join is formed.  Running counts are computed per (gateway, day) and
-   carried across days from a table with one row per (gateway, day), which splits a hot
-   gateway across tasks.
+2. Each accepted callback takes the token of its device's latest earlier handshake.  A payment's
+   callbacks in order cut time into stretches; it is paid in those that a success begins.
+3. The first ACK of the token that was valid at its time sets ``processed``, for good.
+4. Heartbeats of the payment's gateway after that ACK, while it is paid, charge 2 minutes each:
+   counted as differences of a running count per gateway, so no payments x heartbeats range
+   join is formed.  Running counts are computed per (gateway, day) and carried across days;
+   stretches that are still open take the gateway's total instead.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from hotspot_analytics.functions.timeutil import parse_instant, whole_seconds
 from hotspot_analytics.functions.tokens import rhid_for
 from hotspot_analytics.operators.asof import DEFAULT_BUCKET_SECONDS, attach_latest_before
-from hotspot_analytics.operators.common import arrival_key, broadcast_if_small
+from hotspot_analytics.operators.common import arrival_key
 from hotspot_analytics.operators.maintenance import HEARTBEAT_STEP_MINUTES, PAYMENT_COLUMNS, _cast_like
 from hotspot_analytics.schemas import PAYMENTS
 from hotspot_analytics.session import checkpoint_root
@@ -69,9 +67,9 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
     sightings = sightings.select("seq", "event_ts", "mac_address", "token", "gateway_hash").checkpoint()
 
     # 1. purchases -> PENDING rows, gateway as of the purchase
-    prices = broadcast_if_small(packages.select(
+    prices = packages.select(
         F.col("id").alias("package_id"), F.col("amount").alias("_price"),
-        F.round(F.col("duration_hours") * 60, 0).cast("bigint").alias("_minutes")))
+        F.round(F.col("duration_hours") * 60, 0).cast("bigint").alias("_minutes"))
     ok = purchases.filter(F.col("accepted") & F.col("reject_reason").isNull() & F.col("checkout_id").isNotNull()) \
         .join(prices, "package_id", "inner")
     firsts = ok.groupBy("checkout_id").agg(F.min_by(F.struct("seq", "event_ts", "phone", "mac_address", "_price", "_minutes"),
@@ -98,52 +96,47 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
     outcome = F.when(~F.coalesce(F.col("success"), F.lit(False)), F.lit("FAILED")) \
         .when(F.col("match").isNotNull(), F.lit("PAID"))
     effective = cb.withColumn("outcome", outcome).filter(F.col("outcome").isNotNull())
-    order = arrival_key()
-    settled = effective.groupBy("checkout_id").agg(
-        F.max_by("outcome", order).alias("_status"),
-        F.max_by(F.struct(F.col("_sid").alias("sid"), rhid_for(F.col("match.token"), key).alias("rhid"),
-                          F.col("event_ts").alias("ts"), F.col("seq").alias("seq")),
-                 F.when(F.col("outcome") == "PAID", order)).alias("_paid"),
-    )
-    fails = effective.filter(F.col("outcome") == "FAILED").select("checkout_id", F.struct("event_ts", "seq").alias("_f"))
-    fail_after = settled.filter(F.col("_paid").isNotNull()).join(fails, "checkout_id").filter(
-        F.col("_f") > F.struct(F.col("_paid.ts"), F.col("_paid.seq"))).groupBy("checkout_id").agg(F.min("_f").alias("_end"))
-    settled = settled.join(fail_after, "checkout_id", "left")
-
-    joined = ledger.join(settled, "checkout_id", "left")
+    outcomes = ledger.select("id", "checkout_id").join(effective.select(
+        "checkout_id", "outcome", arrival_key().alias("_at"), F.col("_sid").alias("sid"),
+        rhid_for(F.col("match.token"), key).alias("rhid")), "checkout_id").drop("checkout_id")
+    # Rows that the snapshot holds as paid, or as acknowledged, are so from the beginning.
+    beginning = F.struct(F.timestamp_seconds(F.lit(0)).alias("event_ts"), F.lit(-1).cast("bigint").alias("seq"))
+    outcomes = outcomes.unionByName(ledger.filter(F.col("status") == "PAID").select(
+        "id", F.lit("PAID").alias("outcome"), beginning.alias("_at"), F.col("session_id").alias("sid"), "rhid"))
+    outcomes = outcomes.withColumn("_end", F.lead("_at").over(Window.partitionBy("id").orderBy("_at"))).checkpoint()
+    settled = outcomes.groupBy("id").agg(
+        F.max_by("outcome", "_at").alias("_status"),
+        F.max_by(F.struct("sid", "rhid"), F.when(F.col("outcome") == "PAID", F.col("_at"))).alias("_paid"))
+    paid = outcomes.filter(F.col("outcome") == "PAID").select("id", "rhid", F.col("_at").alias("_start"), "_end")
+
+    # 3. the first ACK of the token that was valid at the time; the mark outlives later callbacks
+    acked = paid.join(acks.select("rhid", F.struct("event_ts", "seq").alias("_a")), "rhid").filter(
+        (F.col("_a") > F.col("_start")) & (F.col("_end").isNull() | (F.col("_a") < F.col("_end")))).select("id", "_a")
+    acked = acked.unionByName(ledger.filter(F.col("processed") == 1).select("id", beginning.alias("_a")))
+    acked = acked.groupBy("id").agg(F.min("_a").alias("_ack"))
+
     has_paid = F.col("_paid").isNotNull()
-    ledger = joined.select(
-        *[c for c in PAYMENT_COLUMNS if c not in ("status", "session_id", "rhid")],
+    ledger = ledger.join(settled, "id", "left").join(acked, "id", "left").select(
+        *[c for c in PAYMENT_COLUMNS if c not in ("status", "session_id", "rhid", "processed")],
         F.coalesce("_status", "status").alias("status"),
         F.when(has_paid, F.col("_paid.sid")).otherwise(F.col("session_id")).alias("session_id"),
         F.when(has_paid, F.col("_paid.rhid")).otherwise(F.col("rhid")).alias("rhid"),
-        F.when(has_paid, F.struct(F.col("_paid.ts").alias("event_ts"), F.col("_paid.seq").alias("seq"))).alias("_start"),
-        "_end",
-    )
-
-    ledger = ledger.checkpoint()
-
-    # 3. first ACK of the token inside the paid interval
-    grants = ledger.filter(F.col("rhid").isNotNull() & F.col("_start").isNotNull()).select("id", "rhid", "_start", "_end")
-    acked = grants.join(acks.select("rhid", F.struct("event_ts", "seq").alias("_a")), "rhid").filter(
-        (F.col("_a") > F.col("_start")) & (F.col("_end").isNull() | (F.col("_a") < F.col("_end")))
-    ).groupBy("id").agg(F.min("_a").alias("_ack"))
-    ledger = ledger.join(acked, "id", "left").withColumn(
-        "processed", F.when(F.col("_ack").isNotNull(), F.lit(1)).otherwise(F.col("processed")))
-
-    ledger = ledger.checkpoint()
-
-    # 4. heartbeats of the gateway between the ACK and the end of the interval
-    billable = ledger.filter(F.col("_ack").isNotNull() & (F.col("duration_minutes") > 0))
-    starts = billable.select("id", "gateway_hash", F.col("_ack.event_ts").alias("event_ts"), F.col("_ack.seq").alias("seq"))
-    end_ts = F.coalesce(F.col("_end.event_ts"), F.lit(parse_instant(as_of)))
-    end_seq = F.coalesce(F.col("_end.seq"), F.lit(None).cast("bigint"))
-    ends = billable.select("id", "gateway_hash", end_ts.alias("event_ts"),
-                           F.coalesce(end_seq, F.lit((1 << 62))).alias("seq"))
+        F.when(F.col("_ack").isNotNull(), F.lit(1)).otherwise(F.col("processed")).alias("processed"), "_ack").checkpoint()
+
+    # 4. heartbeats of the gateway while the payment was paid and acknowledged
+    metered = paid.join(ledger.filter(F.col("duration_minutes") > 0).select("id", "gateway_hash", "_ack"), "id").select(
+        "id", "gateway_hash", F.greatest("_start", "_ack").alias("_from"), "_end", "_ack").filter(
+        F.col("_ack").isNotNull() & (F.col("_end").isNull() | (F.col("_from") < F.col("_end"))))
+    metered = metered.checkpoint()
     beats = heartbeats.select("gateway_hash", "event_ts", "seq")
-    c0 = count_before(starts, beats, "gateway_hash").select("id", F.col("n_before").alias("_n0"))
-    c1 = count_before(ends, beats, "gateway_hash").select("id", F.col("n_before").alias("_n1"))
-    charged = c0.join(c1, "id").select("id", (F.col("_n1") - F.col("_n0")).alias("_beats"))
+    bounds = metered.filter(F.col("_from.seq") >= 0).select("id", "gateway_hash", "_from.event_ts", "_from.seq", F.lit(-1).alias("sign"))
+    bounds = bounds.unionByName(metered.filter(F.col("_end").isNotNull()).select(
+        "id", "gateway_hash", "_end.event_ts", "_end.seq", F.lit(1).alias("sign")))
+    counted = count_before(bounds, beats, "gateway_hash").select("id", (F.col("sign") * F.col("n_before")).alias("n"))
+    # What is still open ends with the log: all of the gateway's heartbeats, taken from one total.
+    totals = beats.groupBy("gateway_hash").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.unionByName(metered.filter(F.col("_end").isNull()).join(totals, "gateway_hash").select("id", "n"))
+    charged = counted.groupBy("id").agg(F.sum("n").alias("_beats"))
     ledger = ledger.join(charged, "id", "left").withColumn(
         "duration_minutes",
         F.when(F.col("_beats").isNotNull() & (F.col("duration_minutes") > 0),
@@ -153,13 +146,13 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
 
 
 RECONCILED = ["checkout_id", "phone", "amount", "status", "mac_address", "duration_minutes", "processed",
-              "gateway_hash", "session_id", "rhid", "created_at"]
+              "gateway_hash", "rhid", "created_at"]
 
 
 def ledger_reconciliation(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Every stored or rebuilt payment whose counterpart differs, keyed by ``checkout_id``.
 
-    Generated ids differ between the two tables, so rows pair up by the provider's checkout id
+    Generated ids, those of sessions included, differ between the two tables and do not count, so rows pair up by the provider's checkout id
     (a stored checkout id held by several rows pairs each of them with the rebuilt row).
     ``side`` is 'both', 'stored_only' or 'rebuilt_only'; ``differences`` names the columns whose
     values differ (NULL-safe) for rows present on both sides.

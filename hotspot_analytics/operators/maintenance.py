@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hotspot_analytics.functions.timeutil import whole_seconds
 from hotspot_analytics.functions.tokens import rhid_for
 from hotspot_analytics.operators.access import first_payment_per_checkout
-from hotspot_analytics.operators.common import arrival_key, broadcast_if_small
+from hotspot_analytics.operators.common import arrival_key
 from hotspot_analytics.schemas import CLIENT_SESSIONS, PACKAGES, PAYMENTS
 
 SESSION_COLUMNS = [f.name for f in CLIENT_SESSIONS.fields]
@@ -65,9 +65,9 @@ def price_purchases(purchases: DataFrame, packages: DataFrame, sessions: DataFra
 
     Rejects: 'no_phone' (from ingestion), then 'unknown_package'.
     """
-    prices = broadcast_if_small(packages.select(
+    prices = packages.select(
         F.col("id").alias("package_id"), F.col("amount").alias("_price"),
-        F.round(F.col("duration_hours") * 60, 0).cast("bigint").alias("_minutes")))
+        F.round(F.col("duration_hours") * 60, 0).cast("bigint").alias("_minutes"))
     gw = sessions.select("mac_address", F.col("gateway_hash").alias("_gw"), F.lit(True).alias("_has_session"))
     matched = purchases.join(prices.withColumn("_hit", F.lit(True)), "package_id", "left").join(gw, "mac_address", "left")
     reason = F.coalesce(F.col("reject_reason"), F.when(F.col("_hit").isNull(), F.lit("unknown_package")))
@@ -164,22 +164,22 @@ def apply_acks(payments: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def heartbeat_counts(heartbeats: DataFrame, since=None) -> DataFrame:
-    """Accepted heartbeat messages per gateway (distinct seq), optionally from ``since`` on."""
+    """Accepted heartbeat messages per gateway (one row each), optionally from ``since`` on."""
     from hotspot_analytics.functions.timeutil import parse_instant
 
     good = heartbeats.filter(F.col("reject_reason").isNull())
     if since is not None:
         good = good.filter(F.col("event_ts") >= F.lit(parse_instant(since)))
-    return good.groupBy("gateway_hash").agg(F.countDistinct("seq").alias("beats"))
+    return good.groupBy("gateway_hash").agg(F.count(F.lit(1)).alias("beats"))
 
 
 def meter_balances(payments: DataFrame, counts: DataFrame, step: int = HEARTBEAT_STEP_MINUTES) -> DataFrame:
     """Charge ``step`` minutes per heartbeat of the payment's gateway to acknowledged paid rows.
 
     Only rows with status exactly 'PAID', processed = 1 and minutes > 0 change, and never below 0.
-    ``counts`` has one row per gateway, so it is broadcast when a count shows it small.
+    ``counts`` has one row per gateway.
     """
-    joined = payments.join(broadcast_if_small(counts.select("gateway_hash", "beats")), "gateway_hash", "left")
+    joined = payments.join(counts.select("gateway_hash", "beats"), "gateway_hash", "left")
     eligible = (F.col("status") == "PAID") & (F.col("processed") == 1) & (F.col("duration_minutes") > 0)
     charged = F.greatest(F.lit(0).cast("bigint"), F.col("duration_minutes") - F.lit(step) * F.coalesce(F.col("beats"), F.lit(0)))
     return _cast_like(joined.withColumn(

@@ -225,7 +225,8 @@ def revenue_alerts(payments: DataFrame, as_of, since, tick_seconds: int = 30) ->
     secs = F.unix_seconds(F.col("created_at"))
     # First tick at or after the payment; a payment after a day's last tick belongs to no tick.
     k = F.ceil((secs - F.lit(t0)) / F.lit(tick_seconds)).cast("bigint")
-    tick_secs = F.lit(t0) + k * tick_seconds
+    # Sales earlier on the first day belong to the tick at ``since``.
+    tick_secs = F.greatest(F.lit(t0) + k * tick_seconds, F.lit(t0))
     paid = payments.filter(
         (F.col("created_at") >= F.lit(midnight(since_ts.date()))) & (F.col("created_at") <= F.lit(as_of_ts))
         & is_paid(F.col("status")) & F.col("amount").isNotNull()

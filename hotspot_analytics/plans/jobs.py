@@ -9,12 +9,16 @@ a fresh folder under the checkpoint root and return it read back.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotspot_analytics.functions.timeutil import parse_instant
 from hotspot_analytics.operators import access, activity, admin, asof, catalog, maintenance, revenue
 from hotspot_analytics.sources import ingest, sinks
-from hotspot_analytics.sources.tables import scan_log, scan_table
+from hotspot_analytics.session import fresh_path
+from hotspot_analytics.sources.tables import scan_table
 
 REPORT_AS_OF = "2025-03-30 18:00:00"
 SNAPSHOT_AT = "2025-03-31 00:00:00"
@@ -24,7 +28,10 @@ HOT_GATEWAY = "hotspot-default"
 
 
 def token_key(spark: SparkSession) -> str:
-    return spark.conf.get("spark.hotspot.rhidKey", None) or DEVELOPMENT_KEY
+    """The key that tokens are hashed with; from here on Spark blanks it out in printed plans."""
+    key = spark.conf.get("spark.hotspot.rhidKey", None) or DEVELOPMENT_KEY
+    spark.conf.set("spark.sql.redaction.string.regex", re.escape(key.strip()))
+    return key
 
 
 LOG_NAMES = {"handshakes", "purchases", "callbacks", "acks", "heartbeats", "admin_actions", "auth_feed"}
@@ -35,7 +42,6 @@ def _t(spark, folder, name):
         # Message JSON with a repeated key keeps the last value, as the sending side reads it.
         if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
             spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        return scan_log(spark, folder, name)
     return scan_table(spark, folder, name)
 
 
@@ -57,8 +63,11 @@ def ingest_callbacks(spark, folder):
     return ingest.ingest_callbacks(_t(spark, folder, "callbacks"))
 
 
-def ingest_acks(spark, folder):
-    return ingest.ingest_acks(_t(spark, folder, "acks"))
+def ingest_acks(spark, folder, quarantine=None):
+    """Acknowledged tokens; payloads without one are written to the folder ``quarantine``."""
+    rows = ingest.ingest_acks(_t(spark, folder, "acks"), with_rejects=True)
+    rows.where("reject_reason is not null").write.parquet(quarantine or fresh_path(spark, "quarantine/acks"))
+    return rows.where("reject_reason is null").drop("reject_reason")
 
 
 def ingest_heartbeats(spark, folder):
@@ -204,8 +213,7 @@ def export_activity_csv(spark, folder, path=None):
     ordered = activity.ordered_activity(_activity(spark, folder))
     target = sinks.write_activity_csv(ordered, activity.ACTIVITY_COLUMNS, path)
     schema = ordered.select(*activity.ACTIVITY_COLUMNS).schema
-    back = sinks.read_activity_csv(spark, target, schema)
-    return back.join(ordered.select("payment_id", "position"), "payment_id").select("position", *activity.ACTIVITY_COLUMNS)
+    return sinks.read_activity_csv(spark, target, schema)
 
 
 # ---- access --------------------------------------------------------------------------------
@@ -230,8 +238,11 @@ def reconnect_candidates(spark, folder):
     return access.reconnect_candidates(recovery_auth_queue(spark, folder), _router_clients(spark, folder))
 
 
-def new_auth_decisions(spark, folder):
-    return access.new_auth_decisions(pending_auth_queue(spark, folder), _router_clients(spark, folder))
+def new_auth_decisions(spark, folder, acknowledgements=None):
+    """Decisions for all new grants; the routers' answers are written to the folder ``acknowledgements``."""
+    decisions = access.new_auth_decisions(pending_auth_queue(spark, folder), _router_clients(spark, folder))
+    access.acknowledgements(decisions).write.parquet(acknowledgements or fresh_path(spark, "acknowledgements"))
+    return decisions
 
 
 def grant_price_audit(spark, folder):
@@ -306,7 +317,8 @@ def apply_acks(spark, folder):
 
 
 def meter_balances(spark, folder, since=SNAPSHOT_AT):
-    counts = maintenance.heartbeat_counts(ingest.ingest_heartbeats(_t(spark, folder, "heartbeats")), since)
+    beats = _t(spark, folder, "heartbeats").filter(F.col("event_ts") >= F.lit(parse_instant(since)))
+    counts = maintenance.heartbeat_counts(ingest.ingest_heartbeats(beats))
     out = maintenance.meter_balances(_t(spark, folder, "payments"), counts)
     return sinks.write_snapshot(out, "payments")
 
@@ -370,14 +382,11 @@ def apply_admin_actions(spark, folder):
 
 
 def purchase_settlement_batch(spark, folder, batch_id=None, since=SNAPSHOT_AT):
-    import hashlib
-
-    from hotspot_analytics.plans.settlement import batch_summary, purchase_settlement_batch as run
+    from hotspot_analytics.plans.settlement import batch_summary, input_id, purchase_settlement_batch as run
 
-    batch_id = batch_id or hashlib.sha1(f"{folder}|{since}".encode()).hexdigest()[:16]
-    out = run(spark, _t(spark, folder, "client_sessions"), _t(spark, folder, "payments"), _t(spark, folder, "packages"),
-              _t(spark, folder, "handshakes"), _t(spark, folder, "purchases"), _t(spark, folder, "callbacks"),
-              token_key(spark), batch_id, since)
+    inputs = [_t(spark, folder, name) for name in
+              ("client_sessions", "payments", "packages", "handshakes", "purchases", "callbacks")]
+    out = run(spark, *inputs, token_key(spark), batch_id or input_id(spark, inputs, since), since)
     return batch_summary(out)
 
 

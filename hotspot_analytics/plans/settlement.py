@@ -14,6 +14,7 @@ never rewrites a finished output.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant
 from hotspot_analytics.operators import maintenance
+from hotspot_analytics.operators.asof import attach_latest_before
 from hotspot_analytics.session import checkpoint_root
 from hotspot_analytics.sources import ingest
 from hotspot_analytics.sources.tables import scan_path
@@ -49,6 +51,17 @@ def _step(spark: SparkSession, step_dir: str, build, table: str | None = None) -
     return scan_path(spark, path, table) if table else spark.read.parquet(path)
 
 
+def input_id(spark: SparkSession, inputs: list[DataFrame], since=None) -> str:
+    """An id for a batch over exactly these files: it changes with any file's path, size or time."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = [str(since)]
+    for name in sorted(name for df in inputs for name in df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        seen.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:16]
+
+
 def purchase_settlement_batch(spark: SparkSession, sessions: DataFrame, payments: DataFrame, packages: DataFrame,
                               handshakes: DataFrame, purchases: DataFrame, callbacks: DataFrame, key: str,
                               batch_id: str, since=None) -> dict[str, DataFrame]:
@@ -59,6 +72,10 @@ def purchase_settlement_batch(spark: SparkSession, sessions: DataFrame, payments
         handshakes, purchases, callbacks = handshakes.filter(cut), purchases.filter(cut), callbacks.filter(cut)
     sightings = ingest.ingest_handshakes(handshakes)
     priced = maintenance.price_purchases(ingest.ingest_purchases(purchases), packages, sessions)
+    # A device seen in this batch before it bought has the gateway of that sighting.
+    accepted_sightings = sightings.filter(F.col("reject_reason").isNull())
+    priced = attach_latest_before(priced, accepted_sightings, ["gateway_hash"]).withColumn(
+        "gateway_hash", F.coalesce("match.gateway_hash", "gateway_hash")).select(*priced.columns)
     parsed_callbacks = ingest.ingest_callbacks(callbacks)
 
     out = {}

@@ -7,11 +7,11 @@ the lineage of the next step starts at the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotspot_analytics import schemas
-from hotspot_analytics.session import fresh_path
+from hotspot_analytics.session import checkpoint_root, fresh_path
 from hotspot_analytics.sources.tables import scan_path
 
 FEED_LINE_TEMPLATE = "* %s %s %s %s 0 0 %s"
@@ -56,7 +56,8 @@ def write_feeds(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Write one text folder per gateway (``gateway_hash=<name>``) and read the lines back."""
     spark = lines.sparkSession
     target = path or fresh_path(spark, "feeds")
-    lines.repartition("gateway_hash").write.mode("errorifexists").partitionBy("gateway_hash").text(target)
+    # Rebalancing keeps a gateway's lines together but splits those of a very large one.
+    lines.hint("rebalance", "gateway_hash").write.mode("errorifexists").partitionBy("gateway_hash").text(target)
     return spark.read.option("basePath", target).schema("line string, gateway_hash string").text(target) \
         .select(F.col("gateway_hash").cast("string"), "line")
 
@@ -96,18 +97,27 @@ def write_activity_csv(ordered: DataFrame, columns: list[str], path: str | None
     (document.write.mode("errorifexists")
      .option("header", False).option("quote", '"').option("escape", '"').option("quoteAll", False)
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(target))
     return target
 
 
 def read_activity_csv(spark, path: str, schema) -> DataFrame:
-    """Read an activity CSV written by :func:`write_activity_csv` with the given column types."""
+    """Read an activity CSV written by :func:`write_activity_csv` with the given column types.
+
+    ``position`` is the place in the document: part files in name order, rows as they stand in
+    them, and the header at 0, which is left out.
+    """
+    checkpoint_root(spark)
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
     raw = spark.read.schema(text_schema).option("header", False).option("quote", '"').option("escape", '"') \
         .option("multiLine", True).option("nullValue", "\u0000").csv(path)
-    first = schema.fields[0].name
-    rows = raw.filter(~((F.col(first) == first) & (F.col(schema.fields[1].name) == schema.fields[1].name)))
-    return rows.select(*[
+    raw = raw.withColumn("_file", F.input_file_name()).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    parts = raw.groupBy("_file").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    rows = raw.join(parts, "_file").withColumn("position", F.col("_before") + F.col("_row") - F.col("_first"))
+    return rows.where("position > 0").select("position", *[
         (F.to_timestamp(F.col(f.name), CSV_TIMESTAMP) if isinstance(f.dataType, schemas.TimestampType)
          else F.col(f.name).cast(f.dataType)).alias(f.name)
         for f in schema.fields

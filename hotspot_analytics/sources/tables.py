@@ -33,33 +33,17 @@ def stream_log(spark: SparkSession, folder: str, name: str, max_files_per_trigge
     The source watches ``folder`` for files named ``<name>.parquet`` (or a folder of that name
     holding part files), so new files landing there are picked up by later micro-batches.
     """
-    import os
-
     reader = spark.readStream.schema(schemas.ALL[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if os.path.isdir(path) or "://" in folder:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
-def scan_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a log for parsing; spread it by ``seq`` when the scan gives fewer tasks than cores.
-
-    Parsing blobs is CPU-heavy.  A log stored in a few large files scans in a few tasks, so it
-    is hash-partitioned by ``seq`` first: that single exchange both spreads the parsing and
-    satisfies the per-message de-duplication that follows, which then needs no shuffle of its
-    own.  A log spread over many files is parsed where it is read, so only narrow parsed rows
-    are shuffled.
-    """
-    log = scan_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        log = log.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "seq")
-    return log
-
-
 def one_per_message(log: DataFrame) -> DataFrame:
     """One row per stored message: rows with the same ``seq`` are copies of one message."""
     return log.dropDuplicates(["seq"])

@@ -22,8 +22,12 @@ def write_batch_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id:012d}-{uuid.uuid4().hex}")
 
 
-def latest_snapshot_path(spark: SparkSession, folder: str) -> str | None:
-    """The completed snapshot of the highest batch id under ``folder``, or None."""
+def latest_snapshot_path(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
+    """The completed snapshot of the highest batch id (under ``below`` if given) in ``folder``, or None.
+
+    A micro-batch that is run again after a stop passes its own id, so it starts from the snapshot
+    before it and not from what its first try left.
+    """
     jvm, root, fs = _fs(spark, folder)
     if not fs.exists(root):
         return None
@@ -33,7 +37,7 @@ def latest_snapshot_path(spark: SparkSession, folder: str) -> str | None:
         m = _BATCH.search(path.getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
             key = int(m.group(1))
-            if best is None or key > best[0]:
+            if (below is None or key < below) and (best is None or key > best[0]):
                 best = (key, path.toString())
     return best[1] if best else None
 
@@ -60,8 +64,8 @@ def read_all_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
-    path = latest_snapshot_path(spark, folder)
+def read_latest(spark: SparkSession, folder: str, schema, below: int | None = None) -> DataFrame:
+    path = latest_snapshot_path(spark, folder, below)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

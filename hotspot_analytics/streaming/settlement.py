@@ -42,9 +42,10 @@ def payment_status_query(messages: DataFrame, sessions: DataFrame, payments: Dat
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            prev_s = read_latest(spark, f"{folder}/sessions", CLIENT_SESSIONS) \
-                if _has(spark, f"{folder}/sessions") else sessions
-            prev_p = read_latest(spark, f"{folder}/payments", PAYMENTS) if _has(spark, f"{folder}/payments") else payments
+            prev_s = read_latest(spark, f"{folder}/sessions", CLIENT_SESSIONS, batch_id) \
+                if _has(spark, f"{folder}/sessions", batch_id) else sessions
+            prev_p = read_latest(spark, f"{folder}/payments", PAYMENTS, batch_id) \
+                if _has(spark, f"{folder}/payments", batch_id) else payments
 
             def of(kind, cols):
                 return batch.filter(F.col("kind") == kind).select("seq", "event_ts", *cols)
@@ -64,14 +65,13 @@ def payment_status_query(messages: DataFrame, sessions: DataFrame, payments: Dat
             j = new_p.join(old, "id", "left")
             connected = (F.col("status") == "PAID") & (F.col("processed") == 1)
             was_connected = F.coalesce((F.col("_s0") == "PAID") & (F.col("_p0") == 1), F.lit(False))
-            transition = (
-                F.when(F.col("_s0").isNull(), F.lit("PENDING"))
-                .when(connected & ~was_connected, F.lit("CONNECTED"))
-                .when((F.col("status") != F.col("_s0")) & F.col("status").isin("PAID", "FAILED"), F.col("status"))
-            )
+            # A payment may take several steps in one micro-batch; each gives a row.
+            steps = F.array_compact(F.array(
+                F.when(F.col("_s0").isNull(), F.lit("PENDING")),
+                F.when(~F.col("status").eqNullSafe(F.col("_s0")) & F.col("status").isin("PAID", "FAILED"), F.col("status")),
+                F.when(connected & ~was_connected, F.lit("CONNECTED"))))
             out = j.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("id").alias("payment_id"),
-                           "checkout_id", transition.alias("transition"), "status", "processed") \
-                .filter(F.col("transition").isNotNull())
+                           "checkout_id", F.explode(steps).alias("transition"), "status", "processed")
             write_batch_snapshot(out, f"{folder}/transitions", batch_id)
         finally:
             batch.unpersist()
@@ -79,7 +79,7 @@ def payment_status_query(messages: DataFrame, sessions: DataFrame, payments: Dat
     return messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(step)
 
 
-def _has(spark, path: str) -> bool:
+def _has(spark, path: str, below: int) -> bool:
     from hotspot_analytics.streaming.runner import latest_snapshot_path
 
-    return latest_snapshot_path(spark, path) is not None
+    return latest_snapshot_path(spark, path, below) is not None
