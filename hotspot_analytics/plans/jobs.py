@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant
-from hotspot_analytics.operators import access, activity, admin, asof, catalog, maintenance, revenue
+from hotspot_analytics.operators import access, activity, admin, asof, catalog, customers, gateways, maintenance, revenue
 from hotspot_analytics.sources import ingest, sinks
 from hotspot_analytics.session import fresh_path
 from hotspot_analytics.sources.tables import scan_table
@@ -266,6 +266,36 @@ def export_pending_feed(spark, folder, path=None):
     return _feed(spark, folder, pending_auth_queue(spark, folder), path)
 
 
+# ---- customers and gateways ----------------------------------------------------------------
+
+def purchase_funnel(spark, folder):
+    return customers.purchase_funnel(_sightings(spark, folder), ingest.ingest_purchases(_t(spark, folder, "purchases")),
+                                     ingest.ingest_callbacks(_t(spark, folder, "callbacks")))
+
+
+def paid_without_access(spark, folder, until=SNAPSHOT_AT):
+    """Paid checkouts without access, from the callbacks received before the payments were exported."""
+    log = _t(spark, folder, "callbacks").filter(F.col("event_ts") < F.lit(parse_instant(until)))
+    return customers.paid_without_access(ingest.ingest_receipts(log), _t(spark, folder, "payments"))
+
+
+def package_sales(spark, folder):
+    return customers.package_sales(_t(spark, folder, "payments"), ingest.ingest_purchases(_t(spark, folder, "purchases")),
+                                   _t(spark, folder, "packages"))
+
+
+def payer_retention(spark, folder):
+    return customers.payer_retention(_t(spark, folder, "payments"))
+
+
+def gateway_outages(spark, folder, silent_minutes=60):
+    return gateways.gateway_outages(ingest.ingest_heartbeats(_t(spark, folder, "heartbeats")), silent_minutes)
+
+
+def gateway_peak_load(spark, folder, last_day=SNAPSHOT_AT):
+    return gateways.gateway_peak_load(ingest.ingest_auth_feed(_t(spark, folder, "auth_feed")), last_day)
+
+
 # ---- maintenance ---------------------------------------------------------------------------
 
 def _sightings(spark, folder):

@@ -80,17 +80,39 @@ def ingest_purchases(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return _finish(out, dedupe)
 
 
-def ingest_callbacks(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Provider callbacks into (checkout_id, success); success needs ResultCode === 0."""
-    cb = jsonx.field(jsonx.parse(F.col("body")), "$.Body.stkCallback")
-    ok = jsonx.is_object(cb)
-    out = log.select(
-        "seq", "event_ts",
-        F.when(ok, jsonx.as_text(jsonx.field(cb, "$.CheckoutRequestID"))).alias("checkout_id"),
-        F.when(ok, jsonx.is_number_zero(jsonx.field(cb, "$.ResultCode"))).alias("success"),
+def callback_columns(callback: Column) -> list[Column]:
+    """checkout_id, success and reject_reason of a parsed callback; success needs ResultCode === 0."""
+    ok = jsonx.is_object(callback)
+    return [
+        F.when(ok, jsonx.as_text(jsonx.field(callback, "$.CheckoutRequestID"))).alias("checkout_id"),
+        F.when(ok, jsonx.is_number_zero(jsonx.field(callback, "$.ResultCode"))).alias("success"),
         F.when(~ok, F.lit("bad_json")).alias("reject_reason"),
-    )
-    return _finish(out, dedupe)
+    ]
+
+
+def ingest_callbacks(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Provider callbacks into (checkout_id, success)."""
+    callback = jsonx.field(jsonx.parse(F.col("body")), "$.Body.stkCallback")
+    return _finish(log.select("seq", "event_ts", *callback_columns(callback)), dedupe)
+
+
+def ingest_receipts(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Callbacks as in :func:`ingest_callbacks`, with the amount and phone that the provider reports.
+
+    Both come from the first metadata item of their name; an amount must be a JSON number.
+    """
+    callback = jsonx.field(jsonx.parse(F.col("body")), "$.Body.stkCallback")
+    items = F.try_variant_get(callback, "$.CallbackMetadata.Item", "array<variant>")
+
+    def value(name: str) -> Column:
+        named = F.filter(items, lambda item: jsonx.as_text(jsonx.field(item, "$.Name")) == name)
+        return jsonx.field(F.get(named, F.lit(0)), "$.Value")
+
+    amount = value("Amount")
+    return _finish(log.select(
+        "seq", "event_ts", *callback_columns(callback),
+        F.when(jsonx.is_number(amount), F.try_variant_get(amount, "$", "decimal(18,2)")).alias("amount"),
+        jsonx.as_text(value("PhoneNumber")).alias("phone")), dedupe)
 
 
 def ack_tokens(payload: Column) -> Column:
