@@ -13,6 +13,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,18 @@ END_OF_DOCUMENT = 0
 K1, B = 1.2, 0.75
 #: Rests in one index.
 SHARD_ROWS = 1024
-#: How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the byte-level vocabulary splits text before merging; runs are taken whole, without stepping back.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+@lru_cache(maxsize=1)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a file of ``<base64 token> <rank>`` lines; it knows no special tokens."""
+    """The tokenizer of a file of ``<base64 token> <rank>`` lines; it knows no special tokens.
+
+    A worker process keeps it from task to task.
+    """
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
