@@ -24,8 +24,8 @@ from hotspot_analytics.functions.timeutil import parse_instant, whole_seconds
 from hotspot_analytics.functions.tokens import rhid_for
 from hotspot_analytics.operators.asof import DEFAULT_BUCKET_SECONDS, attach_latest_before
 from hotspot_analytics.operators.common import arrival_key
-from hotspot_analytics.operators.maintenance import HEARTBEAT_STEP_MINUTES, PAYMENT_COLUMNS, _cast_like
-from hotspot_analytics.schemas import PAYMENTS
+from hotspot_analytics.operators.maintenance import HEARTBEAT_STEP_MINUTES, PAYMENT_COLUMNS, _cast_like, upsert_sessions
+from hotspot_analytics.schemas import CLIENT_SESSIONS, PAYMENTS
 from hotspot_analytics.session import checkpoint_root
 
 
@@ -59,9 +59,45 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
                    step: int = HEARTBEAT_STEP_MINUTES) -> DataFrame:
     """The ``payments`` table at ``as_of`` from ingested logs (and an optional starting snapshot)."""
     cut = F.col("event_ts") <= F.lit(parse_instant(as_of))
-    sightings = sightings.filter(cut & F.col("reject_reason").isNull())
-    purchases, callbacks, acks = purchases.filter(cut), callbacks.filter(cut), acks.filter(cut)
-    heartbeats = heartbeats.filter(cut & F.col("reject_reason").isNull())
+    logs = [log.filter(cut) for log in (sightings, purchases, callbacks, acks, heartbeats)]
+    return replay_logs(packages, *logs, key, snapshot, step)[0]
+
+
+#: Messages of one moment apply log by log: the log's number is put above its seqs, which stay below this bit.
+SEQ_BITS = 56
+
+
+def advance_ledger(payments: DataFrame, sessions: DataFrame, packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
+                   callbacks: DataFrame, acks: DataFrame, heartbeats: DataFrame, key: str,
+                   step: int = HEARTBEAT_STEP_MINUTES) -> tuple[DataFrame, DataFrame]:
+    """``payments`` and ``sessions`` after all messages of the logs, applied in the order they happened.
+
+    A stored session counts as a sighting before all others, whose number is the session's id.
+    """
+    logs = [log.withColumn("seq", F.col("seq") + F.lit(i << SEQ_BITS))
+            for i, log in enumerate((sightings, purchases, callbacks, acks, heartbeats))]
+    stored = sessions.select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.lit(0)).alias("event_ts"), "mac_address", "token", "gateway_hash",
+        F.lit(None).cast("string").alias("reject_reason"))
+    logs[0] = stored.unionByName(logs[0].select(stored.columns))
+    ledger, outcomes = replay_logs(packages, *logs, key, payments, step)
+    ledger = ledger.withColumn("id", F.when(F.col("id") >= 1 << SEQ_BITS, F.col("id").bitwiseAND(F.lit((1 << SEQ_BITS) - 1)))
+                               .otherwise(F.col("id")))
+    issued = outcomes.filter((F.col("outcome") == "PAID") & (F.col("_at.seq") >= 0)).groupBy(F.col("sid").alias("id")).agg(
+        F.max_by(F.struct("rhid"), "_at").alias("_issued"))
+    after = upsert_sessions(sessions, sightings).join(issued, "id", "left").withColumn(
+        "rhid", F.when(F.col("_issued").isNotNull(), F.col("_issued.rhid")).otherwise(F.col("rhid")))
+    return _cast_like(ledger, PAYMENTS), _cast_like(after, CLIENT_SESSIONS)
+
+
+def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame, callbacks: DataFrame, acks: DataFrame,
+                heartbeats: DataFrame, key: str, snapshot: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame]:
+    """The ``payments`` table after all messages, and what each callback made of each payment.
+
+    The second table has (id, outcome, _at, sid, rhid, _end): the outcome holds from ``_at`` to ``_end``.
+    """
+    sightings = sightings.filter(F.col("reject_reason").isNull())
+    heartbeats = heartbeats.filter(F.col("reject_reason").isNull())
     # Each input feeds several joins below; materialise them once in the shared checkpoint folder.
     checkpoint_root(packages.sparkSession)
     sightings = sightings.select("seq", "event_ts", "mac_address", "token", "gateway_hash").checkpoint()
@@ -76,11 +112,13 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
                                                     arrival_key()).alias("_c")).select("checkout_id", "_c.*")
     if snapshot is not None:
         firsts = firsts.join(snapshot.select("checkout_id").distinct(), "checkout_id", "left_anti")
+    firsts = firsts.checkpoint()
     placed = attach_latest_before(firsts, sightings, ["gateway_hash"])
     new_rows = placed.select(
         F.col("seq").alias("id"), "checkout_id", "phone", F.col("_price").alias("amount"), F.lit("PENDING").alias("status"),
         "mac_address", F.col("_minutes").alias("duration_minutes"), F.lit(0).alias("processed"),
-        F.coalesce(F.col("match.gateway_hash"), F.lit("")).alias("gateway_hash"), F.lit(None).alias("session_id"),
+        F.when(F.col("match").isNotNull(), F.col("match.gateway_hash")).otherwise("").alias("gateway_hash"),
+        F.lit(None).alias("session_id"),
         F.lit(None).alias("rhid"), whole_seconds(F.col("event_ts")).alias("created_at"))
     ledger = _cast_like(new_rows, PAYMENTS)
     if snapshot is not None:
@@ -90,6 +128,9 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
     first_pay = ledger.filter(F.col("checkout_id").isNotNull()).groupBy("checkout_id").agg(
         F.min_by(F.col("mac_address"), F.col("id")).alias("mac_address"))
     good = callbacks.filter(F.col("reject_reason").isNull()).join(first_pay, "checkout_id", "inner")
+    # A callback that comes before its purchase finds no payment.
+    bought = firsts.select("checkout_id", arrival_key().alias("_bought"))
+    good = good.join(bought, "checkout_id", "left").filter(F.col("_bought").isNull() | (arrival_key() > F.col("_bought")))
     session_ids = sightings.groupBy("mac_address").agg(F.min_by("seq", arrival_key()).alias("_sid"))
     cb = attach_latest_before(good.select("seq", "event_ts", "checkout_id", "success", "mac_address"), sightings, ["token"]) \
         .join(session_ids, "mac_address", "left")
@@ -142,7 +183,7 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
         F.when(F.col("_beats").isNotNull() & (F.col("duration_minutes") > 0),
                F.greatest(F.lit(0).cast("bigint"), F.col("duration_minutes") - F.lit(step) * F.col("_beats")))
         .otherwise(F.col("duration_minutes")))
-    return _cast_like(ledger, PAYMENTS)
+    return _cast_like(ledger, PAYMENTS), outcomes
 
 
 RECONCILED = ["checkout_id", "phone", "amount", "status", "mac_address", "duration_minutes", "processed",

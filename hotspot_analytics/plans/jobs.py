@@ -519,6 +519,21 @@ def rebuild_ledger(spark, folder, as_of=SNAPSHOT_AT):
     return sinks.write_snapshot(_rebuilt(spark, folder, as_of), "payments")
 
 
+def advance_ledger(spark, folder, since=SNAPSHOT_AT):
+    """Payments carried forward by the messages from ``since`` on; the new sessions are written beside them."""
+    from hotspot_analytics.operators.ledger import advance_ledger as advance
+
+    cut = F.col("event_ts") >= F.lit(parse_instant(since))
+    log = lambda name: _t(spark, folder, name).filter(cut)
+    payments, sessions = advance(
+        _t(spark, folder, "payments"), _t(spark, folder, "client_sessions"), _t(spark, folder, "packages"),
+        ingest.ingest_handshakes(log("handshakes")), ingest.ingest_purchases(log("purchases")),
+        ingest.ingest_callbacks(log("callbacks")), ingest.ingest_acks(log("acks")), ingest.ingest_heartbeats(log("heartbeats")),
+        token_key(spark))
+    sinks.write_snapshot(sessions, "client_sessions")
+    return sinks.write_snapshot(payments, "payments")
+
+
 def ledger_reconciliation(spark, folder, as_of=SNAPSHOT_AT):
     from hotspot_analytics.operators.ledger import ledger_reconciliation as reconcile
 
