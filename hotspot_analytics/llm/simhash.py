@@ -50,16 +50,21 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) for every row, ``bits`` the fingerprint as a signed 64-bit number."""
+                 shingle_words: int = SHINGLE_WORDS, row_key: str | None = None) -> DataFrame:
+    """(doc_id, bits) for every row, ``bits`` the fingerprint as a signed 64-bit number.
+
+    A text column named by ``row_key`` is kept.
+    """
+    kept = [row_key] if row_key else []
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([simhash(t or "", shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             names=["doc_id", "bits", *kept])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        work, "doc_id long, bits long")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *kept).mapInArrow(
+        work, ", ".join(["doc_id long, bits long", *(f"{name} string" for name in kept)]))
 
 
 def block_keys(bits: Column, max_distance: int) -> Column:
@@ -144,6 +149,14 @@ def close_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
             .mapInArrow(work, "a long, b long"))
 
 
+def linked_fingerprints(marked: DataFrame, least: Column, max_distance: int) -> DataFrame:
+    """(bits, least, root) for each distinct fingerprint; those of one group share a root."""
+    distinct = materialize(marked.groupBy("bits").agg(F.min(least).alias("least")))
+    roots = connected_components(close_pairs(distinct.select("bits"), max_distance))
+    return distinct.join(roots, distinct.bits == roots.node, "left").select(
+        "bits", "least", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
@@ -154,10 +167,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     null id are grouped too but never name a group, unless all ids in it are null.
     """
     marked = materialize(fingerprints(docs, doc_id, text, shingle_words))
-    distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("least")))
-    roots = connected_components(close_pairs(distinct.select("bits"), max_distance))
-    placed = distinct.join(roots, distinct.bits == roots.node, "left").select(
-        "bits", "least", F.coalesce("root", "bits").alias("root"))
+    placed = linked_fingerprints(marked, F.col("doc_id"), max_distance)
     groups = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     named = placed.join(groups, "root").select("bits", "component_id")
     return marked.join(named, "bits").select(
@@ -166,11 +176,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The row of ``docs`` with the smallest id from each group of near duplicates.
+    """One row of ``docs`` from each group of near duplicates: one with the smallest id.
 
-    Of rows that repeat this id one stays.  Rows with a null id stay only if their whole group
-    has none, as one row for all such groups.
+    Rows with a null id stay only if their whole group has none.  Different texts that share an id,
+    or have none, are told apart by the texts themselves.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle_words, max_distance)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col(doc_id).eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([doc_id])
+    # Rows alike in id and text are in one group, so one of them can stand for all.
+    keyed = docs.withColumn("_row", F.sha2(F.concat_ws(" ", F.coalesce(F.col(doc_id).cast("string"), F.lit("")),
+                                                       F.coalesce(F.col(text), F.lit(""))), 256))
+    marked = materialize(fingerprints(keyed, doc_id, text, shingle_words, "_row"))
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    first = linked_fingerprints(marked, rank, max_distance).groupBy("root").agg(F.min("least").alias("least"))
+    return keyed.dropDuplicates(["_row"]).join(first.select("least._row"), "_row", "left_semi").select(docs.columns)

@@ -38,3 +38,13 @@ def test_odd_rows(spark, odd_docs):
     ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == len(set(ids)) and {1, 3, 5} <= set(ids) and not {2, 4, 6, None} & set(ids)
     assert simhash.near_duplicates(odd_docs.where(F.lit(False))).count() == 0
+
+
+def test_only_near_duplicates_are_dropped(spark):
+    pick = random.Random(6)
+    texts = [" ".join(f"w{pick.randrange(10_000)}" for _ in range(50)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (None, texts[4]), (8, texts[4]), (9, texts[5]), (10, texts[5])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept} == dict(zip(texts, (None, None, 7, 7, 8, 9)))
