@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ signed: [name Paul Martin]
 The house. This is the end of the Street and the River.
 The others were there. And then it was over.
 This name was used before and the others were not
+New York
+in the United States
+The General Assembly of the United Nations
+Main Street and the North Sea
 Dear all , this is the plan
 token = [secret "04dbe1ab91ab85687d33"] the others
 The token = [secret "a81fc0de7733b1c2d9e0aa"] This
@@ -71,18 +76,19 @@ the 150000 others were there in 2021
 
 CUES = frozenset(("token", "secret", "password", "key", "mail", "phone", "tel", "call", "fax", "mobile", "card",
                   "dear", "mr", "mrs", "ms", "dr", "name", "signed", "(at)", "[at]", "(dot)", "[dot]", "="))
-#: A line without any of these holds plain words only, which the field labels ``other``.
-SIGNAL = re.compile(r"[0-9]|[(\[](?:at|dot)[)\]]|\b(?:[Mm][Rr]?[Ss]?|[Dd]r|[Nn]ame|[Ss]igned)\b")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = "\"'.,;:!?|*#$%&<>{}"
+#: A field remembers the shapes of so many words before it starts anew.
+REMEMBERED = 500_000
 
 
 def shape(word: str) -> tuple[str, ...]:
     """The features of one word."""
     core, low = word.strip(EDGES), word.lower()
-    digits, letters = sum(map(str.isdigit, core)), sum(map(str.isalpha, core))
+    digits = 0 if core.isalpha() else sum(map(str.isdigit, core))
     found = ["any", "title" if core[:1].isupper() and core[1:].islower() else "plain"]
     if digits:
+        letters = sum(map(str.isalpha, core))
         size = next(str(most) for most in (2, 4, 6, 8, 12, 19, 10**9) if digits <= most)
         found += [f"digits{size}", "mixed" if letters else "number", f"number{size}" if not letters else "code"]
         found += ["dash"] if re.fullmatch(r"\(?[0-9]+\)?(-[0-9]+)+", core) else []
@@ -165,38 +171,65 @@ class Field:
         found = tuple(sorted(self.features[f] for f in shape(word) if f in self.features))
         return self.shapes.setdefault(found, len(self.shapes))
 
+    def line_codes(self, lines: list[list[str]]) -> np.ndarray:
+        """The numbers of all words; each different word is looked at once."""
+        if len(self.codes) > REMEMBERED:
+            self.codes.clear()
+        for word in set().union(*lines).difference(self.codes):
+            self.codes[word] = self.code(word)
+        return np.fromiter(map(self.codes.__getitem__, chain.from_iterable(lines)), int)
+
+    def open_words(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Whether a word could gain by another label than ``other``, whatever its neighbours' labels.
+
+        Where no word of a line could, ``other`` throughout is the likeliest labelling.
+        """
+        steps = self.steps - self.steps[0, 0]
+        if steps[:, 0].max() > 0:
+            return np.ones(len(scores), bool)
+        best = steps.max(axis=0)[1:]
+        gains = scores[:, 1:] - scores[:, :1]
+        return ((gains + best >= 0) | (first[:, None] & (gains >= 0))).any(axis=1)
+
     def label(self, lines: list[list[str]]) -> list[np.ndarray]:
         """The likeliest labels of each line's words."""
-        order = sorted(range(len(lines)), key=lambda i: -len(lines[i]))
-        sizes = np.array([len(lines[i]) for i in order])
-        codes = np.array([self.code(word) for i in order for word in lines[i]], int)
+        sizes = np.array([len(line) for line in lines], int)
+        codes = self.line_codes(lines)
         if not len(codes):
             return [codes for _ in lines]
-        seen = np.zeros((len(self.shapes), len(self.features)))
+        none = len(self.shapes)  # stands for the neighbour that a line's end lacks
+        seen = np.zeros((none + 1, len(self.features)))
         for found, number in self.shapes.items():
             seen[number, list(found)] = 1
         starts = np.r_[0, np.cumsum(sizes)[:-1]]
-        scores = (seen @ self.here)[codes]
-        first, last = np.zeros(len(codes) + 1, bool), np.zeros(len(codes) + 1, bool)
-        first[starts[sizes > 0]], last[(starts + sizes - 1)[sizes > 0]] = True, True
-        scores[1:] += np.where(first[1:-1, None], 0, (seen @ self.before)[codes[:-1]])
-        scores[:-1] += np.where(last[:-2, None], 0, (seen @ self.after)[codes[1:]])
+        last = np.zeros(len(codes), bool)
+        last[(starts + sizes - 1)[sizes > 0]] = True
+        before, after = np.r_[none, np.where(last, none, codes)[:-1]], np.where(last, none, np.r_[codes[1:], none])
+        # Few different words in context make up all text: each is scored once.
+        contexts, which = np.unique((codes * (none + 1) + before) * (none + 1) + after, return_inverse=True)
+        here, before, after = contexts // (none + 1) ** 2, contexts // (none + 1) % (none + 1), contexts % (none + 1)
+        scores = (seen @ self.here)[here] + (seen @ self.before)[before] + (seen @ self.after)[after]
+        unsure = np.r_[0, np.cumsum(self.open_words(scores, before == none)[which])]
+        scores = scores[which]
+        labels = np.zeros(len(codes), int)
+        out = [labels[start:start + size] for start, size in zip(starts, sizes)]
+        order = np.flatnonzero(unsure[starts + sizes] > unsure[starts])
+        if not len(order):
+            return out
+        order = order[np.argsort(-sizes[order], kind="stable")]
+        starts, sizes = starts[order], sizes[order]
         came = np.zeros(scores.shape, np.int8)
         for t in range(1, sizes[0]):
             at = starts[:np.searchsorted(-sizes, -t)] + t
             ways = scores[at - 1][:, :, None] + self.steps
             came[at] = ways.argmax(axis=1)
             scores[at] += ways.max(axis=1)
-        labels = np.zeros(len(codes), int)
         for t in range(sizes[0] - 1, -1, -1):
             at = starts[:np.searchsorted(-sizes, -t)] + t
             ends = last[at]
             labels[at[ends]] = scores[at[ends]].argmax(axis=1)
             on = at[~ends]
             labels[on] = came[on + 1, labels[on + 1]]
-        out: list = [None] * len(lines)
-        for i, start, size in zip(order, starts, sizes):
-            out[i] = labels[start:start + size]
         return out
 
 
@@ -243,27 +276,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def signal_lines(text: str) -> list[tuple[int, list[re.Match]]]:
-    """(start, words) of the lines that may hold something."""
-    found, start = [], 0
-    while signal := SIGNAL.search(text, start):
-        begin, end = text.rfind("\n", start, signal.start()) + 1 or start, text.find("\n", signal.start())
-        end = len(text) if end < 0 else end
-        found.append((begin, list(WORD.finditer(text, begin, end))))
-        start = end
-    return found
-
-
 def all_spans(texts: list[str], field: Field) -> list[tuple[list, list]]:
     """For each text its pattern spans, and these with the field's spans that touch none of them."""
-    lines = [signal_lines(text) for text in texts]
-    labelled = iter(field.label([[m[0] for m in words] for found in lines for _, words in found]))
+    lines = [text.split("\n") for text in texts]
+    labelled = iter(field.label([WORD.findall(line) for found in lines for line in found]))
     out = []
     for text, found in zip(texts, lines):
         base = pattern_spans(text)
-        added = []
-        for (_, words), labels in zip(found, labelled):
-            t = 0
+        added, begin = [], 0
+        for line, labels in zip(found, labelled):
+            begin, end = begin + len(line) + 1, begin + len(line)
+            if not labels.any():
+                continue
+            words, t = list(WORD.finditer(text, end - len(line), end)), 0
             while t < len(labels):
                 end = t + 1
                 while end < len(labels) and labels[end] == labels[t]:

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from hotspot_analytics.llm import pii
@@ -30,6 +31,16 @@ def test_field_finds_unseen_spans_and_leaves_prose(field):
     assert added == [["77ab99cd01ef23aa45bb"], ["Clara"], ["555-0190"], []]
 
 
+def test_every_line_reaches_the_field(field, monkeypatch):
+    # All names are made up for the test.
+    texts = ["NAME: Maria Lopez and this is the house", "The plan.\nSIGNED: Paul Martin\n", "DEAR Tom Becker", "New York",
+             "The house of the Old King\n\nName: Anna Weber", "key = \u0661\u0662\u0663\u0664\u0665\u0666 \"x\"", "Call Me That Name"]
+    found = pii.all_spans(texts, field)
+    assert [texts[i][a:b] for i in (0, 1, 3) for a, _, b in found[i][1]] == ["Maria Lopez", "Paul Martin"]
+    monkeypatch.setattr(field, "open_words", lambda scores, first: np.ones(len(scores), bool))
+    assert pii.all_spans(texts, field) == found
+
+
 def test_viterbi_equals_enumeration(field):
     from itertools import product
 
