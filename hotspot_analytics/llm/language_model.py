@@ -1,165 +1,229 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are interpolated word-pair models with absolute discounting.  They share one
-vocabulary and one list of word pairs, taken from the whole corpus, and differ only in their
-counts: the background's come from all documents, the target's from trusted ones.  A document's
-score is the mean over its words of the target's loss minus the background's; the lower it is,
-the more the document reads like the target.
+Both models are interpolated word-pair models with absolute discounting over all words and pairs of
+the corpus.  They differ only in their counts: the background's come from all documents, the
+target's from trusted ones.  A document's score is the mean over its words of the target's loss
+minus the background's; the lower it is, the more the document reads like the target.
+
+The counts are never gathered.  Documents are numbered in blocks of bounded size; each block sends
+its distinct pairs to be summed, gets back the sums of those pairs only, and scores its documents.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotspot_analytics.llm.common import materialize
+from hotspot_analytics.llm.common import materialize, shuffle_partitions
 
-#: The most frequent words have numbers from 1; all others share 0.
-VOCABULARY = 32_767
-#: The most frequent pairs have counts of their own; others are judged by their second word.
-MAX_PAIRS = 500_000
 DISCOUNT = 0.75
+#: A block ends with the text that brings it to so many words.
+BLOCK_WORDS = 1 << 20
+#: Numbers that are no word's: any word, the start of a text, and the count of different followers.
+ANY, START, KINDS = range(3)
+BLOCK = "block long, doc_ids array<long>, trusted array<boolean>, sizes array<long>, words binary, ids binary"
+COUNTS = "block long, before long, after long, background long, target long"
+SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
-def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
-    """The rows whose count is so high that at most ``most`` rows have it or a higher one.
+class WordNumbers(dict):
+    """64-bit numbers of words, by hash."""
 
-    Only the number of rows for each count reaches the driver.
-    """
-    least, rows = 1, 0
-    for n, more in sorted(counts.groupBy(column).count().collect(), reverse=True):
-        rows += more
-        if rows > most:
-            least = n + 1
-            break
-    return counts.where(F.col(column) >= least)
+    def __missing__(self, word: str) -> int:
+        number = self[word] = max(xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")), KINDS + 1)
+        return number
 
 
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The most frequent lower-case words of all texts, ``size`` at most; words that occur once do not count."""
+def blocks(docs: DataFrame, size: int = BLOCK_WORDS) -> DataFrame:
+    """Rows (doc_id, text, trusted) as blocks: the sorted numbers of a block's words, and its texts as places in them."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            words, ids = np.unique(np.concatenate([np.arange(KINDS + 1, dtype=np.uint64), *texts]), return_inverse=True)
+            packed = ids[KINDS + 1:].astype("<u4").tobytes()
+            columns = [[next(places)], [keys], [trusted], [[len(t) - 1 for t in texts]], [words.tobytes()], [packed]]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()),
+                                                          pa.list_(pa.int64()), pa.binary(), pa.binary()))],
+                names=[part.split()[0] for part in BLOCK.split(", ")])
+
+        places = count(TaskContext.get().partitionId() << 32)
+        numbers, keys, trusted, texts, held = WordNumbers(), [], [], [], 0
         for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                found.update((text or "").lower().split())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+            for key, text, yes in zip(*(column.to_pylist() for column in batch.columns)):
+                words = (text or "").lower().split()
+                texts.append(np.fromiter(chain((START,), map(numbers.__getitem__, words)), np.uint64, len(words) + 1))
+                keys.append(key)
+                trusted.append(yes)
+                held += len(words) + 1
+                if held >= size:
+                    yield block()
+                    numbers, keys, trusted, texts, held = WordNumbers(), [], [], [], 0
+        if texts:
+            yield block()
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(r.word for r in most_frequent(materialize(counts.where("n > 1")), "n", size).collect())
+    return docs.select("doc_id", "text", "trusted").mapInArrow(work, BLOCK)
 
 
-def numbered(docs: DataFrame, words: list[str]) -> DataFrame:
-    """(doc_id, ids): every text as 16-bit word numbers, with a 0 before the first word."""
-    shared = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(words, 1)})
+class Block:
+    """The word pairs of a block's texts, and how often each occurs in it.
+
+    A pair's key holds the places of its two words; pairs with ``ANY`` count single words.
+    """
+
+    def __init__(self, trusted: list[bool], sizes: list[int], words: bytes, ids: bytes) -> None:
+        self.words = np.frombuffer(words, np.uint64)
+        self.trusted, self.sizes = np.array(trusted, bool), np.array(sizes, np.int64)
+        places = np.frombuffer(ids, "<u4").astype(np.int64)
+        inside = places[1:] != START
+        self.doc = np.repeat(np.arange(len(sizes)), self.sizes)
+        pairs, self.pair = np.unique((places[:-1] << 32 | places[1:])[inside], return_inverse=True)
+        every = np.bincount(self.pair, minlength=len(pairs))
+        some = np.bincount(self.pair[self.trusted[self.doc]], minlength=len(pairs))
+        singles = np.r_[pairs & 0xFFFFFFFF, pairs >> 32 << 32, np.zeros(len(pairs), np.int64)]
+        single, which = np.unique(singles, return_inverse=True)
+        # Places of ANY are 0, so single words come as (ANY, word) and (word, ANY).
+        sums = [np.bincount(which, np.tile(n, 3), len(single)).astype(np.int64) for n in (every, some)]
+        keys = np.r_[single, pairs]
+        order = np.argsort(keys)
+        self.keys, self.background, self.target = keys[order], np.r_[sums[0], every][order], np.r_[sums[1], some][order]
+        self.pairs = pairs
+
+
+def block_counts(numbered: DataFrame) -> DataFrame:
+    """(block, before, after, background, target) for each distinct pair of each block."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = shared.value.get
         for batch in batches:
-            ids = [np.array([0, *(number(w, 0) for w in (text or "").lower().split())], "<u2").tobytes()
-                   for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for row in batch.to_pylist():
+                found = Block(row["trusted"], row["sizes"], row["words"], row["ids"])
+                words = found.words.view(np.int64)
+                columns = (np.full(len(found.keys), row["block"]), words[found.keys >> 32], words[found.keys & 0xFFFFFFFF],
+                           found.background, found.target)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[p.split()[0] for p in COUNTS.split(", ")])
+
+    return numbered.select("block", "trusted", "sizes", "words", "ids").mapInArrow(work, COUNTS)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, "doc_id long, ids binary")
 
+def summed(rows: np.ndarray) -> list[np.ndarray]:
+    """From :func:`block_counts` rows with all blocks of each pair side by side: sums for the blocks, and followers.
+
+    A block that has a pair alone knows its sum; it is sent none.  Followers are rows without a
+    block (-1): for a word, how many different words follow it, here and in the target.
+    """
+    block, before, after, background, target = rows
+    starts = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])])
+    sizes = np.diff(np.r_[starts, len(block)])
+    sums = [np.add.reduceat(n, starts) for n in (background, target)]
+    sent = np.repeat((sizes > 1) | (after[starts] == ANY), sizes)
+    back = [block[sent], before[sent], after[sent], *(np.repeat(n, sizes)[sent] for n in sums)]
+    real = after[starts] != ANY
+    words, which = np.unique(before[starts][real], return_inverse=True)
+    kinds = [np.bincount(which, n[real] > 0, len(words)).astype(np.int64) for n in sums]
+    return [np.r_[a, b] for a, b in zip(back, [np.full(len(words), -1), words, np.full(len(words), KINDS), *kinds])]
 
-def pair_keys(ids: np.ndarray) -> np.ndarray:
-    """One number for each word and the one before it."""
-    return ids[:-1].astype(np.int64) << 16 | ids[1:]
 
+def corpus_counts(counts: DataFrame) -> DataFrame:
+    """The sums over all blocks, for every block that needs them, as rows like those of ``counts``."""
 
-def pair_counts(marked: DataFrame) -> DataFrame:
-    """(pair, background, target) counts of rows (ids, target); single words are pairs below 0."""
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(rows: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in summed(rows)], names=[p.split()[0] for p in COUNTS.split(", ")])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[list[np.ndarray]] = []
         for batch in batches:
-            rows = [np.frombuffer(ids, "<u2") for ids in batch.column(0).to_pylist()]
-            found = []
-            for chosen in (None, batch.column(1).to_pylist()):
-                kept = rows if chosen is None else [r for r, yes in zip(rows, chosen) if yes]
-                pairs = np.concatenate([np.empty(0, np.int64), *map(pair_keys, kept)])
-                known = pairs[(pairs >> 16 > 0) & (pairs & 0xFFFF > 0)]
-                found.append(np.unique(np.r_[known, -1 - (pairs & 0xFFFF)], return_counts=True))
-            (every, n), (some, m) = found
-            target = np.zeros(len(every), np.int64)
-            target[np.searchsorted(every, some)] = m
-            yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(n), pa.array(target)],
-                                             names=["pair", "background", "target"])
-
-    return marked.select("ids", "target").mapInArrow(count, "pair long, background long, target long").groupBy(
-        "pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-
-
-class PairModel:
-    """Counts of one model, and the losses they give for texts the model may have been trained on."""
-
-    def __init__(self, single: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
-        self.single, self.total = single, single.sum()
-        self.counts = np.r_[counts, 0].astype(float)  # the last one stands for pairs not listed
-        self.kept = np.bincount(pairs >> 16, np.maximum(counts - DISCOUNT, 0), len(single))
-
-    def mean_loss(self, pairs: np.ndarray, times: np.ndarray, places: np.ndarray, seen: bool) -> float:
-        """The mean loss over a text's distinct pairs, each counting ``times``.
-
-        If the model has ``seen`` the text, the text's own counts are taken out first, so that no
-        text is known by heart.
-        """
-        _, before = np.unique(pairs >> 16, return_inverse=True)
-        _, after = np.unique(pairs & 0xFFFF, return_inverse=True)
-        own = times * seen
-        own_before, own_after = np.bincount(before, own)[before], np.bincount(after, own)[after]
-        known = np.maximum(self.counts[places] - DISCOUNT, 0)
-        left = np.maximum(self.counts[places] - own - DISCOUNT, 0)
-        first = np.maximum(self.single[pairs >> 16] - own_before, 1)
-        # What the listed pairs leave over goes to the second word's own share.
-        rest = 1 - (self.kept[pairs >> 16] - np.bincount(before, known - left)[before]) / first
-        word = (np.maximum(self.single[pairs & 0xFFFF] - own_after, 0) + 1) / (self.total - own.sum() + len(self.single))
-        losses = -np.log(np.minimum(left / first + np.clip(rest, 1e-3, 1) * word, 1))
-        return float(losses @ times / times.sum())
-
-
-def score_documents(docs: DataFrame, target_ids: DataFrame, size: int = VOCABULARY, max_pairs: int = MAX_PAIRS) -> DataFrame:
+            if not batch.num_rows:
+                continue
+            waiting.append([column.to_numpy() for column in batch.columns])
+            if all(waiting[-1][i][-1] == waiting[0][i][0] for i in (1, 2)):
+                continue  # still the first pair: wait for its end
+            rows = [np.concatenate(side) for side in zip(*waiting)]
+            end = int(np.flatnonzero((rows[1] != rows[1][-1]) | (rows[2] != rows[2][-1]))[-1]) + 1
+            yield batch_of([c[:end] for c in rows])
+            waiting = [[c[end:] for c in rows]]
+        if waiting:
+            yield batch_of([np.concatenate(side) for side in zip(*waiting)])
+
+    sums = materialize(counts.repartition(shuffle_partitions(counts.sparkSession), "before", "after")
+                       .sortWithinPartitions("before", "after").mapInArrow(work, COUNTS))
+    kinds = sums.where("block < 0").groupBy("before").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    asked = sums.where((F.col("block") >= 0) & (F.col("after") == ANY)).select("block", "before")
+    return sums.where("block >= 0").unionByName(asked.join(kinds, "before").withColumn("after", F.lit(KINDS).cast("long")))
+
+
+def losses(block: Block, counts: np.ndarray, kinds: np.ndarray, vocabulary: int, seen: np.ndarray) -> np.ndarray:
+    """The mean loss of each text of a block under one model; NaN without words.
+
+    ``counts`` belong to the block's keys, ``kinds`` (different followers) to its words.  Of texts
+    that the model has ``seen`` the text's own counts are taken out first, so that no text is known by heart.
+    """
+    size = len(block.words)
+    uses, times = np.unique(block.doc * len(block.pairs) + block.pair, return_counts=True)
+    doc, pairs = uses // len(block.pairs), block.pairs[uses % len(block.pairs)]
+    before, after = pairs >> 32, pairs & 0xFFFFFFFF
+    own = times * seen[doc]
+
+    def count_of(keys: np.ndarray) -> np.ndarray:
+        return counts[np.searchsorted(block.keys, keys)]
+
+    def own_sum(words: np.ndarray, values: np.ndarray) -> np.ndarray:
+        _, which = np.unique(doc * size + words, return_inverse=True)
+        return np.bincount(which, values)[which]
+
+    now = count_of(pairs)
+    known, left = np.maximum(now - DISCOUNT, 0), np.maximum(now - own - DISCOUNT, 0)
+    first = np.maximum(count_of(before << 32) - own_sum(before, own), 1)
+    # What the pairs leave over goes to the second word's own share.
+    kept = count_of(before << 32) - DISCOUNT * kinds[before] - own_sum(before, known - left)
+    total = counts[0] - (block.sizes * seen)[doc]
+    word = (np.maximum(count_of(after) - own_sum(after, own), 0) + 1) / (total + vocabulary)
+    each = -np.log(np.minimum(left / first + np.clip(1 - kept / first, 1e-3, 1) * word, 1))
+    with np.errstate(invalid="ignore"):
+        return np.bincount(doc, each * times, len(block.sizes)) / block.sizes
+
+
+def score_documents(docs: DataFrame, target_ids: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, score) for every row of ``docs`` (doc_id, text, ...).
 
     ``target_ids`` (doc_id) names the trusted documents; nulls, repeats and unknown ids in it do
     not matter.  Texts without words, null ones included, have no loss and the score 0.
     """
-    trusted = target_ids.where("doc_id is not null").select("doc_id").distinct().withColumn("target", F.lit(True))
-    texts = materialize(numbered(docs, vocabulary(docs, size)).join(trusted, "doc_id", "left").select(
-        "doc_id", "ids", F.coalesce("target", F.lit(False)).alias("target")))
-    counts = materialize(pair_counts(texts).where("pair < 0 or background > 1"))
-    single = counts.where("pair < 0").toArrow()
-    frequent = most_frequent(counts.where("pair >= 0"), "background", max_pairs).toArrow()
-    order = np.argsort(frequent["pair"].to_numpy())
-    pairs = frequent["pair"].to_numpy()[order]
-    tables = [pairs]
-    for name in ("target", "background"):
-        words = np.zeros(size + 1)
-        words[-1 - single["pair"].to_numpy()] = single[name].to_numpy()
-        tables += [words, frequent[name].to_numpy()[order]]
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, *counts = shared.value
-        target, background = PairModel(counts[0], listed, counts[1]), PairModel(counts[2], listed, counts[3])
-        for batch in batches:
-            sizes, losses = [], []
-            for raw, trusted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                pairs, times = np.unique(pair_keys(np.frombuffer(raw, "<u2")), return_counts=True)
-                places = np.searchsorted(listed, pairs)
-                places[np.r_[listed, -1][places] != pairs] = len(listed)
-                sizes.append(int(times.sum()))
-                losses.append((target.mean_loss(pairs, times, places, trusted), background.mean_loss(pairs, times, places, True))
-                              if len(pairs) else (None, None))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array([x[i] for x in losses], pa.float64()) for i in range(2))],
-                names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    return texts.mapInArrow(work, "doc_id long, n_tokens long, target_loss double, background_loss double").withColumn(
+    trusted = target_ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    numbered = materialize(blocks(marked, block_words))
+
+    def work(block: pa.Table, sums: pa.Table) -> pa.Table:
+        names = [part.split()[0] for part in SCORES.split(", ")]
+        parts = [pa.table([pa.array([], pa.int64())] * 2 + [pa.array([], pa.float64())] * 2, names=names)]
+        for row in block.to_pylist():
+            own = Block(row["trusted"], row["sizes"], row["words"], row["ids"])
+            found = [np.full(len(own.sizes), np.nan)] * 2
+            if len(own.pairs):
+                before, after = (np.searchsorted(own.words, sums[name].to_numpy().view(np.uint64)) for name in ("before", "after"))
+                kind = after == KINDS
+                at = np.searchsorted(own.keys, (before << 32 | after)[~kind])
+                found = []
+                followers = np.zeros((2, len(own.words)))
+                for i, name in enumerate(("target", "background")):
+                    values = sums[name].to_numpy()
+                    getattr(own, name)[at] = values[~kind]
+                    followers[i, before[kind]] = values[kind]
+                for i, seen in enumerate((own.trusted, np.ones(len(own.sizes), bool))):
+                    counts = (own.target, own.background)[i]
+                    found.append(losses(own, counts, followers[i], followers[1, ANY], seen))
+            parts.append(pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(own.sizes),
+                                   *(pa.array(x, from_pandas=True) for x in found)], names=names))
+        return pa.concat_tables(parts)
+
+    sums = corpus_counts(block_counts(numbered))
+    return numbered.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(work, SCORES).withColumn(
         "score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 from hotspot_analytics.llm import language_model
 
@@ -22,7 +24,25 @@ def test_odd_rows(spark, odd_docs):
     assert language_model.score_documents(odd_docs.limit(0), odd_docs.select("doc_id")).count() == 0
 
 
-def test_most_frequent_keeps_whole_ties(spark):
-    counts = spark.createDataFrame([("a", 5), ("b", 3), ("c", 3), ("d", 1)], "word string, n long")
-    kept = lambda most: sorted(r.word for r in language_model.most_frequent(counts, "n", most).collect())
-    assert (kept(1), kept(2), kept(3), kept(9)) == (["a"], ["a"], ["a", "b", "c"], ["a", "b", "c", "d"])
+def test_losses_use_the_counts_of_every_word_and_pair(spark):
+    pick = random.Random(8)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.3)) % 50_000}" for _ in range(400)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    target = spark.createDataFrame([(i,) for i in range(0, 150, 3)], "doc_id long")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, target, block_words=5000).collect()}
+    words = {w for text in texts for w in text.split()}
+    for i in (0, 1, 149):
+        for name, model in (("target_loss", range(0, 150, 3)), ("background_loss", range(150))):
+            before, after, pairs, kinds = Counter(), Counter(), Counter(), Counter()
+            for j in set(model) - {i}:
+                run = ["", *texts[j].split()]
+                before.update(run[:-1])
+                after.update(run[1:])
+                pairs.update(zip(run, run[1:]))
+            kinds.update(a for a, _ in pairs)
+            run, loss = ["", *texts[i].split()], 0.0
+            for a, b in zip(run, run[1:]):
+                rest = 0.75 * kinds[a] / before[a] if before[a] else 1
+                word = (after[b] + 1) / (after.total() + len(words))
+                loss -= math.log(max(pairs[a, b] - 0.75, 0) / max(before[a], 1) + rest * word)
+            assert math.isclose(found[i][name], loss / 400, rel_tol=1e-9)
