@@ -1,5 +1,9 @@
 import random
+import re
 from itertools import combinations
+from pathlib import Path
+
+import pytest
 
 from hotspot_analytics.llm import licenses
 
@@ -25,3 +29,24 @@ def test_notices_with_changes(spark, odd_docs):
     name, start, end = rows[0].notices.split(":")
     assert texts[0][int(start):int(end)] == "Licensed under the\nApache License, Version 2.0"
     assert licenses.find_licenses(odd_docs).where("coverage = 0 and license is null").count() == odd_docs.count()
+
+
+@pytest.fixture(scope="module")
+def templates():
+    return [*(licenses.Template(*t) for t in licenses.TEMPLATES), *(licenses.Template.whole(*t) for t in licenses.TITLES.items())]
+
+
+def test_every_template_is_found_as_itself(templates):
+    texts = [(name, re.sub(r"[\[\]]", "", text)) for name, text in licenses.TEMPLATES]
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts += [(name, (folder / f"{name}.txt").read_text("utf-8")) for name in licenses.TITLES]
+    for name, text in texts:
+        found = licenses.notices(f"Some words before.\n{text}\nAnd after it.", templates)
+        assert [(f[0], f[1]) for f in found] == [(1.0, name)]
+
+
+def test_headers_with_other_words(templates):
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."""
+    assert [f[1] for f in licenses.notices(header, templates)] == ["GPL-3.0"]
+    assert [f[1] for f in licenses.notices("Licensed under the Apache Licence v2", templates)] == ["Apache-2.0"]
