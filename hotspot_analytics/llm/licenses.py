@@ -200,6 +200,9 @@ def notices(text: str, templates: list[Template], least: float = MIN_COVERAGE) -
             # Words far from the rest of the notice are chance; the span must stay near the template's length.
             if len(pairs) < least * size or pairs[-1][0] - pairs[0][0] >= 2 * size:
                 continue
+            place = {j: i for i, j in pairs}
+            if any(place.get(j, -1) != place.get(a, -2) + j - a for a, b in template.phrases for j in range(a, b)):
+                continue
             if best is None or len(pairs) > best[0]:
                 best = len(pairs), len(pairs) / size, template.name, start + pairs[0][0], start + pairs[-1][0] + 1
         if best:

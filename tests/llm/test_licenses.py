@@ -50,3 +50,10 @@ def test_headers_with_other_words(templates):
     Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."""
     assert [f[1] for f in licenses.notices(header, templates)] == ["GPL-3.0"]
     assert [f[1] for f in licenses.notices("Licensed under the Apache Licence v2", templates)] == ["Apache-2.0"]
+
+
+def test_other_licences_get_no_wrong_name(templates):
+    for text in ("Released under the BSD License.", "Licensed under CC BY-XX 4.0.", "Licensed under the Apache License, Version 1.1.",
+                 "This work is licensed under the GNU Library General Public License, version 2."):
+        assert licenses.notices(text, templates) == []
+    assert [f[1] for f in licenses.notices("Licensed under CC BY-ND 4.0.", templates)] == ["CC-BY-ND-4.0"]
