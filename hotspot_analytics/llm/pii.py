@@ -79,7 +79,9 @@ CUES = frozenset(("token", "secret", "password", "key", "mail", "phone", "tel",
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = "\"'.,;:!?|*#$%&<>{}"
 #: A field remembers the shapes of so many words before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: So many texts are labelled together, which bounds memory.
+TEXTS_AT_ONCE = 200
 
 
 def shape(word: str) -> tuple[str, ...]:
@@ -278,6 +280,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def all_spans(texts: list[str], field: Field) -> list[tuple[list, list]]:
     """For each text its pattern spans, and these with the field's spans that touch none of them."""
+    if len(texts) > TEXTS_AT_ONCE:
+        return [spans for i in range(0, len(texts), TEXTS_AT_ONCE) for spans in all_spans(texts[i:i + TEXTS_AT_ONCE], field)]
     lines = [text.split("\n") for text in texts]
     labelled = iter(field.label([WORD.findall(line) for found in lines for line in found]))
     out = []
