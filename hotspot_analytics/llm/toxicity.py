@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from hotspot_analytics.llm.common import materialize
 TRAINING_DOCUMENTS = 12_000
 #: Beginnings of words that count as features besides the words.
 PREFIXES = range(3, 9)
-#: Features kept: those in enough documents, and of these the ones that say most.
-MIN_DOCUMENTS, MAX_FEATURES = 3, 200_000
+#: Labelled documents that a feature must occur in.
+MIN_DOCUMENTS = 3
 PRIOR_WEIGHT = 2.0
 #: What every word costs, so that passages end.
 WORD_COST = 0.5
@@ -107,53 +109,101 @@ def evidence(segments: list[tuple[int, int, float]], n_words: int, rate: float,
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Offset and slope of a logistic curve, by Newton steps with a light pull to (0, 1)."""
-    at, centre = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-    rows = np.c_[np.ones(len(x)), x]
-    for _ in range(30):
+    """Offset and slope of a logistic curve, by Newton steps with a light pull to (0, 1).
+
+    A step that would lower the penalised likelihood is halved until it does not, since full steps
+    diverge when the evidence spans several orders of magnitude.
+    """
+    rows, centre = np.c_[np.ones(len(x)), x], np.array([0.0, 1.0])
+
+    def likelihood(at: np.ndarray) -> float:
+        z = rows @ at
+        return float((y * z - np.logaddexp(0, z)).sum() - ((at - centre) ** 2).sum() / 2)
+
+    at, now = centre, likelihood(centre)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))
         slope = rows.T @ (y - p) - (at - centre)
-        at = at + np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.eye(2), np.clip(slope, -1e6, 1e6))
-        at[1] = max(at[1], 1e-3)
-    return float(at[0]), float(at[1])
-
-
-class Model:
-    """Word scores, extreme-value parameters and the probability curve, fitted on labelled texts."""
-
-    def __init__(self, counts: dict[str, tuple[int, int]], sizes: tuple[int, int], held: list[tuple[str, int]]) -> None:
-        self.odds = log_odds(counts, *sizes)
-        scores = WordScores(self.odds)
-        arrays = [(self.score_words(text, scores), toxic) for text, toxic in held]
-        clean = [a for a, toxic in arrays if not toxic]
-        self.rate, self.scale = self._extremes([a for a in clean if len(a)])
-        x = np.array([evidence(passages(a), len(a), self.rate, self.scale)[0] for a, _ in arrays])
-        self.curve = fit_curve(x, np.array([toxic for _, toxic in arrays], float)) if arrays else (0.0, 1.0)
-
-    @staticmethod
-    def score_words(text: str, scores: WordScores) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter(map(scores.__getitem__, words), float, len(words))
-
-    @staticmethod
-    def _extremes(clean: list[np.ndarray]) -> tuple[float, float]:
-        """Rate and scale of the best score of clean text: exp(-scale * words * exp(-rate * score))."""
-        if not clean:
-            return 1.0, 1.0
-        values, times = np.unique(np.round(np.concatenate(clean), 2), return_counts=True)
-        low, high = 0.0, 2.0
-        for _ in range(40):  # the positive root of E[exp(rate * score)] = 1
-            rate = (low + high) / 2
-            low, high = (low, rate) if (np.exp(rate * values) * times).sum() > times.sum() else (rate, high)
-        best = np.array([max((s for _, _, s in passages(a)), default=0.0) for a in clean])
-        return rate, len(clean) / float((np.array([len(a) for a in clean]) * np.exp(-rate * best)).sum())
+        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.eye(2), slope)
+        while np.abs(step).max() > 1e-9 and likelihood(at + step) < now:
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        at, now = at + step, likelihood(at + step)
+    return float(at[0]), max(float(at[1]), 1e-3)
+
+
+def extremes(values: np.ndarray, times: np.ndarray, sizes: np.ndarray, best: np.ndarray) -> tuple[float, float]:
+    """Rate and scale of the best score of clean text: exp(-scale * words * exp(-rate * score)).
+
+    ``values`` and ``times`` count the word scores of clean texts; ``sizes`` and ``best`` are their lengths
+    and best passages.
+    """
+    if not len(sizes):
+        return 1.0, 1.0
+    low, high = 0.0, 2.0
+    for _ in range(40):  # the positive root of E[exp(rate * score)] = 1
+        rate = (low + high) / 2
+        low, high = (low, rate) if (np.exp(rate * values) * times).sum() > times.sum() else (rate, high)
+    return rate, len(sizes) / float((sizes * np.exp(-rate * best)).sum())
+
+
+def score_words(text: str, scores: WordScores) -> np.ndarray:
+    words = text.lower().split()
+    return np.fromiter(map(scores.__getitem__, words), float, len(words))
+
+
+class Model(NamedTuple):
+    """Word scores (broadcast), extreme-value parameters and the probability curve."""
+
+    odds: Broadcast
+    rate: float = 1.0
+    scale: float = 1.0
+    curve: tuple[float, float] = (0.0, 1.0)
+
+    def evidence(self, text: str, scores: WordScores) -> tuple[float, list[tuple[int, int]]]:
+        values = score_words(text, scores)
+        return evidence(passages(values), len(values), self.rate, self.scale)
 
     def judge(self, text: str, scores: WordScores) -> tuple[float, list[tuple[int, int]]]:
-        values = self.score_words(text, scores)
-        x, found = evidence(passages(values), len(values), self.rate, self.scale)
+        x, found = self.evidence(text, scores)
         return float(1 / (1 + np.exp(-np.clip(self.curve[0] + self.curve[1] * x, -30, 30)))), found
 
 
+def calibrate(model: Model, held: DataFrame) -> Model:
+    """Extreme-value parameters and curve from texts (text, toxic) that no word was learned from.
+
+    Texts are scored where they lie; two numbers for each text and a histogram of word scores come back.
+    """
+
+    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, seen, texts = WordScores(model.odds.value), Counter(), []
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                values = score_words(text, scores)
+                if len(values):
+                    texts.append((len(values), max((s for _, _, s in passages(values)), default=0.0)))
+                    found, times = np.unique(np.round(values, 2), return_counts=True)
+                    seen.update(dict(zip(found.tolist(), times.tolist())))
+        rows = [(False, times, value) for value, times in seen.items()] + [(True, *text) for text in texts]
+        yield pa.RecordBatch.from_pylist([dict(zip(("whole", "n", "score"), row)) for row in rows], pa.schema(
+            [("whole", pa.bool_()), ("n", pa.int64()), ("score", pa.float64())]))
+
+    rows = held.where("toxic = 0").select("text").mapInArrow(survey, "whole boolean, n long, score double").toPandas()
+    words, texts = rows[~rows.whole.astype(bool)], rows[rows.whole.astype(bool)]
+    rate, scale = extremes(words.score.to_numpy(), words.n.to_numpy(), texts.n.to_numpy(), texts.score.to_numpy())
+    model = model._replace(rate=rate, scale=scale)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = WordScores(model.odds.value)
+        for batch in batches:
+            x = [model.evidence(text, scores)[0] for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.float64()), batch.column(1)], names=["x", "toxic"])
+
+    points = held.select("text", "toxic").mapInArrow(weigh, "x double, toxic int").toPandas().sort_values(["x", "toxic"])
+    return model._replace(curve=fit_curve(points.x.to_numpy(), points.toxic.to_numpy(float))) if len(points) else model
+
+
 def fold(doc_id: str = "doc_id") -> Column:
     """A fifth of all ids, 0 to 4, by the CRC-32 of the id as text; 0 is held out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5, F.lit(0))
@@ -162,8 +212,8 @@ def fold(doc_id: str = "doc_id") -> Column:
 def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Model:
     """Fit on labelled rows outside the held-out fold: words on folds 1 to 3, the curve on fold 4.
 
-    At most ``training_documents`` rows are used, chosen by a hash of their id; the list of their
-    ids, the features kept and fold 4's texts are all that this bound lets reach the driver.
+    At most ``training_documents`` rows are used, chosen by a hash of their id.  Their ids, the
+    features found in several of them and two numbers for each text are all that reaches the driver.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .withColumn("fold", fold()).where("fold > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents))
@@ -186,12 +236,8 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_D
                          .where(f"bad + good >= {MIN_DOCUMENTS} or feature = ''"))
     total = counts.where("feature = ''").first()
     sizes = (total.bad, total.good) if total else (0, 0)
-    share = (sizes[0] + 0.5) / (sum(sizes) + 1)
-    surprise = F.abs(F.col("bad") - F.lit(share) * (F.col("bad") + F.col("good"))) / F.sqrt(F.col("bad") + F.col("good"))
-    kept = counts.where("feature != ''").orderBy(F.desc(surprise), "feature").limit(MAX_FEATURES)
-    held = known.where("fold = 4").select("text", "toxic")
-    return Model({r.feature: (r.bad, r.good) for r in kept.toLocalIterator()}, sizes,
-                 [(r.text, r.toxic) for r in held.toLocalIterator()])
+    odds = log_odds({r.feature: (r.bad, r.good) for r in counts.where("feature != ''").toLocalIterator()}, *sizes)
+    return calibrate(Model(docs.sparkSession.sparkContext.broadcast(odds)), known.where("fold = 4"))
 
 
 SCHEMA = "doc_id long, score double, passages string"
@@ -205,10 +251,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_documents: int =
     get the score of a text without passages.  Without labels every score says nothing.
     """
     model = fit(docs, labels, training_documents)
-    odds, model.odds = docs.sparkSession.sparkContext.broadcast(model.odds), {}
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(odds.value)
+        scores = WordScores(model.odds.value)
         for batch in batches:
             judged = [model.judge(text or "", scores) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

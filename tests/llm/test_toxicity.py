@@ -24,6 +24,16 @@ def test_passages_equal_the_recursive_definition():
         assert [(a, b) for a, b, _ in toxicity.passages(scores)] == plain(scores)
 
 
+def test_curve_fits_evidence_of_very_different_sizes():
+    pick = np.random.default_rng(1)
+    toxic = pick.random(3000) < 0.1
+    clean = np.where(pick.random(3000) < 0.01, pick.uniform(0, 20, 3000), pick.normal(-6, 1, 3000))
+    x = np.where(toxic, pick.uniform(0, 1000, 3000), clean)
+    offset, slope = toxicity.fit_curve(x, toxic.astype(float))
+    predicted = offset + slope * x > 0
+    assert abs(offset) < 10 and slope < 1 and predicted[toxic].mean() > 0.9 and predicted[~toxic].mean() < 0.02
+
+
 def test_held_out_accuracy(spark):
     pick = random.Random(7)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(400)]
