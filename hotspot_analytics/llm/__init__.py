@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 ``mixing``        sampling plans that give every source its tempered weight
 ``tool_calls``    tool calls linked to their results and written as canonical JSON
 ``toxicity``      toxic passages and a calibrated score for each document
+``prefix_trie``   beginnings that conversations share, and what sharing them saves
+``record_files``  token sequences in binary files with an index for shuffled reads
+``whitening``     embeddings whitened by the covariance of their distinct vectors
 
 ``queries`` applies each of them to the tables of a folder.
 """

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hotspot_analytics.llm import (fingerprints, language_model, licenses, mixing, packing, pii, quality, simhash,
-                                   toxicity)
+from hotspot_analytics.llm import (fingerprints, language_model, licenses, mixing, packing, pii, quality, record_files,
+                                   simhash, toxicity, whitening)
 from hotspot_analytics.llm.common import read_table
+from hotspot_analytics.session import fresh_path
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +55,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which all documents are used, and reused, for a mix with tempered source weights."""
     return mixing.mix(read_table(spark, folder, "documents")).select("doc_id", "source", "pass", "block", "place")
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents written to record files, and a checksum of what is read back from them."""
+    index = record_files.write_records(read_table(spark, folder, "documents"), packing.read_ranks(), fresh_path(spark, "records"))
+    return record_files.read_records(record_files.token_positions(index)).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings whitened by the covariance of the distinct ones, four components each."""
+    return whitening.whiten(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
