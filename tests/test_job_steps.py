@@ -54,7 +54,7 @@ def test_a_stream_reads_a_folder_named_without_a_scheme(spark, folder, tmp_path)
 def test_new_input_gets_a_new_settlement(spark, folder, tmp_path):
     names = ("client_sessions", "payments", "packages", "handshakes", "purchases", "callbacks")
     for name in names:
-        shutil.copy(os.path.join(folder, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(folder, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     payments = lambda: {r.output: r.rows for r in jobs.purchase_settlement_batch(spark, str(tmp_path)).collect()}["payments"]
     first = payments()
     assert payments() == first
