@@ -70,7 +70,17 @@ SEQ_BITS = 56
 def advance_ledger(payments: DataFrame, sessions: DataFrame, packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
                    callbacks: DataFrame, acks: DataFrame, heartbeats: DataFrame, key: str,
                    step: int = HEARTBEAT_STEP_MINUTES) -> tuple[DataFrame, DataFrame]:
-    """``payments`` and ``sessions`` after all messages of the logs, applied in the order they happened.
+    """``payments`` and ``sessions`` after all messages of the logs, applied in the order they happened."""
+    return advance_with_steps(payments, sessions, packages, sightings, purchases, callbacks, acks, heartbeats, key, step)[:2]
+
+
+def advance_with_steps(payments: DataFrame, sessions: DataFrame, packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
+                       callbacks: DataFrame, acks: DataFrame, heartbeats: DataFrame, key: str,
+                       step: int = HEARTBEAT_STEP_MINUTES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`advance_ledger`, and every step a payment took: (payment_id, transition, event_ts, place).
+
+    A payment becomes PENDING when it is bought, PAID or FAILED when a callback changes its status, and
+    CONNECTED when it comes to be both paid and acknowledged.  ``place`` orders the steps of a payment.
 
     A stored session counts as a sighting before all others, whose number is the session's id.
     """
@@ -80,21 +90,38 @@ def advance_ledger(payments: DataFrame, sessions: DataFrame, packages: DataFrame
         F.col("id").alias("seq"), F.timestamp_seconds(F.lit(0)).alias("event_ts"), "mac_address", "token", "gateway_hash",
         F.lit(None).cast("string").alias("reject_reason"))
     logs[0] = stored.unionByName(logs[0].select(stored.columns))
-    ledger, outcomes = replay_logs(packages, *logs, key, payments, step)
-    ledger = ledger.withColumn("id", F.when(F.col("id") >= 1 << SEQ_BITS, F.col("id").bitwiseAND(F.lit((1 << SEQ_BITS) - 1)))
-                               .otherwise(F.col("id")))
+    ledger, outcomes, acknowledged = replay_logs(packages, *logs, key, payments, step)
+    number = F.when(F.col("id") >= 1 << SEQ_BITS, F.col("id").bitwiseAND(F.lit((1 << SEQ_BITS) - 1))).otherwise(F.col("id"))
+    steps = _steps(payments, ledger, outcomes, acknowledged).withColumn("id", number).withColumnRenamed("id", "payment_id")
+    ledger = ledger.withColumn("id", number)
     issued = outcomes.filter((F.col("outcome") == "PAID") & (F.col("_at.seq") >= 0)).groupBy(F.col("sid").alias("id")).agg(
         F.max_by(F.struct("rhid"), "_at").alias("_issued"))
     after = upsert_sessions(sessions, sightings).join(issued, "id", "left").withColumn(
         "rhid", F.when(F.col("_issued").isNotNull(), F.col("_issued.rhid")).otherwise(F.col("rhid")))
-    return _cast_like(ledger, PAYMENTS), _cast_like(after, CLIENT_SESSIONS)
+    return _cast_like(ledger, PAYMENTS), _cast_like(after, CLIENT_SESSIONS), steps
+
+
+def _steps(payments: DataFrame, ledger: DataFrame, outcomes: DataFrame, acknowledged: DataFrame) -> DataFrame:
+    bought = ledger.filter(F.col("id") >= 1 << SEQ_BITS).select(
+        "id", F.lit("PENDING").alias("transition"), F.struct(F.col("created_at").alias("event_ts"), F.lit(0).cast("bigint").alias("seq"),
+                                                             F.lit(0).alias("step")).alias("place"))
+    before = F.lag("outcome").over(Window.partitionBy("id").orderBy("_at"))
+    changed = outcomes.withColumn("_before", before).join(payments.select("id", F.col("status").alias("_stored")), "id", "left").filter(
+        (F.col("_at.seq") >= 0) & ~F.col("outcome").eqNullSafe(F.coalesce("_before", "_stored"))).join(acknowledged, "id", "left")
+    place = lambda at, step: F.struct(F.col(f"{at}.event_ts").alias("event_ts"), F.col(f"{at}.seq").alias("seq"), F.lit(step).alias("step"))
+    settled = changed.select("id", F.col("outcome").alias("transition"), place("_at", 1).alias("place"))
+    connected = F.lit("CONNECTED").alias("transition")
+    again = changed.filter((F.col("outcome") == "PAID") & (F.col("_ack") < F.col("_at"))).select("id", connected, place("_at", 2).alias("place"))
+    first = acknowledged.filter(F.col("_ack.seq") >= 0).select("id", connected, place("_ack", 2).alias("place"))
+    return bought.unionByName(settled).unionByName(again).unionByName(first).withColumn("event_ts", F.col("place.event_ts"))
 
 
 def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame, callbacks: DataFrame, acks: DataFrame,
-                heartbeats: DataFrame, key: str, snapshot: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame]:
-    """The ``payments`` table after all messages, and what each callback made of each payment.
+                heartbeats: DataFrame, key: str, snapshot: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``payments`` table after all messages, what each callback made of each payment, and its acknowledgement.
 
     The second table has (id, outcome, _at, sid, rhid, _end): the outcome holds from ``_at`` to ``_end``.
+    The third has (id, _ack), the first acknowledgement of each payment that has one.
     """
     sightings = sightings.filter(F.col("reject_reason").isNull())
     heartbeats = heartbeats.filter(F.col("reject_reason").isNull())
@@ -154,7 +181,7 @@ def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
     acked = paid.join(acks.select("rhid", F.struct("event_ts", "seq").alias("_a")), "rhid").filter(
         (F.col("_a") > F.col("_start")) & (F.col("_end").isNull() | (F.col("_a") < F.col("_end")))).select("id", "_a")
     acked = acked.unionByName(ledger.filter(F.col("processed") == 1).select("id", beginning.alias("_a")))
-    acked = acked.groupBy("id").agg(F.min("_a").alias("_ack"))
+    acked = acked.groupBy("id").agg(F.min("_a").alias("_ack")).checkpoint()
 
     has_paid = F.col("_paid").isNotNull()
     ledger = ledger.join(settled, "id", "left").join(acked, "id", "left").select(
@@ -183,7 +210,7 @@ def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
         F.when(F.col("_beats").isNotNull() & (F.col("duration_minutes") > 0),
                F.greatest(F.lit(0).cast("bigint"), F.col("duration_minutes") - F.lit(step) * F.col("_beats")))
         .otherwise(F.col("duration_minutes")))
-    return _cast_like(ledger, PAYMENTS), outcomes
+    return _cast_like(ledger, PAYMENTS), outcomes, acked
 
 
 RECONCILED = ["checkout_id", "phone", "amount", "status", "mac_address", "duration_minutes", "processed",

@@ -11,10 +11,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 _BATCH = re.compile(r"batch=(\d+)-")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _completed(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(batch id, path) of every completely written folder under ``folder``, in order."""
+    files, root = hadoop_path(spark, folder)
+    if not files.exists(root):
+        return []
+    found = []
+    for status in files.listStatus(root):
+        batch = _BATCH.search(status.getPath().getName())
+        if batch and files.exists(hadoop_path(spark, f"{status.getPath()}/_SUCCESS")[1]):
+            found.append((int(batch.group(1)), status.getPath().toString()))
+    return sorted(found)
 
 
 def write_batch_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -28,37 +41,18 @@ def latest_snapshot_path(spark: SparkSession, folder: str, below: int | None = N
     A micro-batch that is run again after a stop passes its own id, so it starts from the snapshot
     before it and not from what its first try left.
     """
-    jvm, root, fs = _fs(spark, folder)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        m = _BATCH.search(path.getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            key = int(m.group(1))
-            if (below is None or key < below) and (best is None or key > best[0]):
-                best = (key, path.toString())
-    return best[1] if best else None
-
-
-def completed_batches(spark: SparkSession, folder: str) -> list[str]:
+    found = [path for batch, path in _completed(spark, folder) if below is None or batch < below]
+    return found[-1] if found else None
+
+
+def completed_batches(spark: SparkSession, folder: str, below: int | None = None) -> list[str]:
     """One completed folder per batch id under ``folder`` (a retried batch counts once)."""
-    jvm, root, fs = _fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    chosen = {}
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        m = _BATCH.search(path.getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            chosen.setdefault(int(m.group(1)), path.toString())
-    return [chosen[k] for k in sorted(chosen)]
-
-
-def read_all_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Everything appended under ``folder``, each micro-batch once."""
-    paths = completed_batches(spark, folder)
+    return list({batch: path for batch, path in _completed(spark, folder) if below is None or batch < below}.values())
+
+
+def read_all_batches(spark: SparkSession, folder: str, schema, below: int | None = None) -> DataFrame:
+    """Everything appended under ``folder``, each micro-batch once; ``below`` leaves out that batch and later ones."""
+    paths = completed_batches(spark, folder, below)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
