@@ -209,12 +209,12 @@ def gateway_daily_revenue(payments: DataFrame) -> DataFrame:
     )
 
 
-def revenue_alerts(payments: DataFrame, as_of, since, tick_seconds: int = 30) -> DataFrame:
+def revenue_alerts(payments: DataFrame, as_of, since, tick_seconds: int = 30, reset_daily: bool = False) -> DataFrame:
     """Refresh ticks at which the day's revenue so far beat every figure seen since ``since``.
 
     Ticks are ``since + k * tick_seconds`` up to ``as_of``; a tick's figure is the sum of paid
     amounts created on the tick's UTC date no later than the tick.  The tick at ``since`` seeds
-    the mark, which never resets at midnight.  Only ticks where a figure can change are
+    the mark, which never resets at midnight unless ``reset_daily`` starts each day with 0.  Only ticks where a figure can change are
     materialised -- ticks that follow a payment, and each midnight -- so the window over ticks
     is bounded by the length of the period, not by the number of payments.
     """
@@ -248,7 +248,8 @@ def revenue_alerts(payments: DataFrame, as_of, since, tick_seconds: int = 30) ->
     by_day = Window.partitionBy(F.floor(F.col("tick_s") / 86400)).orderBy("tick_s").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     totals = ticks.select("tick_s", F.sum("added").over(by_day).cast(MONEY_SUM).alias("day_total"))
-    earlier = Window.orderBy("tick_s").rowsBetween(Window.unboundedPreceding, -1)
-    marked = totals.select("tick_s", "day_total", F.max("day_total").over(earlier).alias("mark"))
+    day = [F.floor(F.col("tick_s") / 86400)] if reset_daily else []
+    earlier = Window.partitionBy(*day).orderBy("tick_s").rowsBetween(Window.unboundedPreceding, -1)
+    marked = totals.select("tick_s", "day_total", F.coalesce(F.max("day_total").over(earlier), F.lit(0)).alias("mark"))
     return marked.filter((F.col("tick_s") > F.lit(t0)) & (F.col("day_total") > F.col("mark"))).select(
         F.timestamp_seconds("tick_s").alias("tick"), "day_total")

@@ -19,6 +19,9 @@ from hotspot_analytics.operators import access, activity, admin, asof, catalog,
 from hotspot_analytics.sources import ingest, sinks
 from hotspot_analytics.session import fresh_path
 from hotspot_analytics.sources.tables import scan_table
+from hotspot_analytics.streaming import balances, settlement
+from hotspot_analytics.streaming import jobs as sj
+from hotspot_analytics.streaming.runner import completed_batches, read_all_batches, run_to_end
 
 REPORT_AS_OF = "2025-03-30 18:00:00"
 SNAPSHOT_AT = "2025-03-31 00:00:00"
@@ -429,33 +432,23 @@ def _stream(spark, folder, name):
 
 
 def stream_sessions(spark, folder):
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import jobs as sj
-    from hotspot_analytics.streaming.runner import read_latest, run_to_end
-
     base = fresh_path(spark, "streams/sessions")
-    run_to_end(sj.sessions_query(_stream(spark, folder, "handshakes"), f"{base}/snapshots", f"{base}/checkpoint"))
-    from hotspot_analytics.schemas import CLIENT_SESSIONS
-
-    return read_latest(spark, f"{base}/snapshots", CLIENT_SESSIONS)
+    run_to_end(sj.sessions_query(_stream(spark, folder, "handshakes"), f"{base}/sessions", f"{base}/checkpoint"))
+    return sj.session_table(spark, f"{base}/sessions").read()
 
 
 def stream_balances(spark, folder, since=SNAPSHOT_AT):
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import jobs as sj
-    from hotspot_analytics.streaming.runner import read_latest, run_to_end
-
+    """Minutes left of the payments connected at ``since``, after all heartbeats from then on."""
     base = fresh_path(spark, "streams/balances")
-    run_to_end(sj.balances_query(_stream(spark, folder, "heartbeats"), _t(spark, folder, "payments"), since,
-                                 f"{base}/snapshots", f"{base}/checkpoint"))
-    return read_latest(spark, f"{base}/snapshots", "payment_id bigint, gateway_hash string, minutes_left bigint")
+    grants = _stream(spark, folder, "payments").filter("status = 'PAID' and processed = 1").select(
+        F.col("id").alias("payment_id"), "gateway_hash", F.col("duration_minutes").alias("minutes"),
+        F.lit(None).cast("timestamp").alias("connected_at"))
+    beats = _stream(spark, folder, "heartbeats").filter(F.col("event_ts") >= F.lit(parse_instant(since)))
+    run_to_end(balances.balances_query(grants, beats, base, f"{base}/checkpoint"))
+    return balances.Balances(spark, base).read()
 
 
 def stream_auth_queue(spark, folder):
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import jobs as sj
-    from hotspot_analytics.streaming.runner import run_to_end
-
     base = fresh_path(spark, "streams/auth_queue")
     query = sj.auth_queue_query(_stream(spark, folder, "payments"), _t(spark, folder, "packages"),
                                 f"{base}/output", f"{base}/checkpoint")
@@ -464,30 +457,20 @@ def stream_auth_queue(spark, folder):
 
 
 def stream_hourly_revenue(spark, folder):
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import jobs as sj
-    from hotspot_analytics.streaming.runner import read_latest, run_to_end
-
     base = fresh_path(spark, "streams/hourly_revenue")
-    run_to_end(sj.hourly_revenue_query(_stream(spark, folder, "payments"), f"{base}/snapshots", f"{base}/checkpoint"))
-    return read_latest(spark, f"{base}/snapshots", sj.HOURLY_SCHEMA)
-
+    run_to_end(sj.hourly_revenue_query(_stream(spark, folder, "payments"), base, f"{base}/checkpoint"))
+    return sj.hourly_revenue(spark, base)
 
-def stream_revenue_alerts(spark, folder):
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import jobs as sj
-    from hotspot_analytics.streaming.runner import read_latest, run_to_end
 
+def stream_revenue_alerts(spark, folder, since=ALERTS_SINCE, reset_daily=False):
+    """Alerts over the payments streamed from ``since`` on, whose day began with what was sold before."""
     base = fresh_path(spark, "streams/revenue_alerts")
-    run_to_end(sj.revenue_alerts_query(_stream(spark, folder, "payments"), f"{base}/alerts", f"{base}/checkpoint"))
-    return read_latest(spark, f"{base}/alerts", sj.ALERT_SCHEMA)
+    later = _stream(spark, folder, "payments").filter(F.col("created_at") > F.lit(parse_instant(since)))
+    run_to_end(sj.revenue_alerts_query(later, base, f"{base}/checkpoint", _t(spark, folder, "payments"), since, reset_daily))
+    return read_all_batches(spark, f"{base}/alerts", sj.ALERT_SCHEMA)
 
 
 def stream_log_ingestion(spark, folder):
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import jobs as sj
-    from hotspot_analytics.streaming.runner import completed_batches, run_to_end
-
     base = fresh_path(spark, "streams/log_ingestion")
     names = ["handshakes", "purchases", "callbacks", "acks", "heartbeats", "admin_actions", "auth_feed", "router_clients"]
     parts = []
@@ -542,14 +525,9 @@ def ledger_reconciliation(spark, folder, as_of=SNAPSHOT_AT):
 
 def stream_payment_status(spark, folder, since=SNAPSHOT_AT):
     """Transitions caused by the messages received after the snapshot export, streamed."""
-    from hotspot_analytics.functions.timeutil import parse_instant
-    from hotspot_analytics.session import fresh_path
-    from hotspot_analytics.streaming import settlement as st
-    from hotspot_analytics.streaming.runner import read_all_batches, run_to_end
-
     base = fresh_path(spark, "streams/payment_status")
     cut = F.col("event_ts") >= F.lit(parse_instant(since))
-    messages = st.interleave(*[_stream(spark, folder, n).filter(cut) for n in ("handshakes", "purchases", "callbacks", "acks")])
-    run_to_end(st.payment_status_query(messages, _t(spark, folder, "client_sessions"), _t(spark, folder, "payments"),
+    messages = settlement.interleave(*[_stream(spark, folder, n).filter(cut) for n in ("handshakes", "purchases", "callbacks", "acks")])
+    run_to_end(settlement.payment_status_query(messages, _t(spark, folder, "client_sessions"), _t(spark, folder, "payments"),
                                        _t(spark, folder, "packages"), token_key(spark), base, f"{base}/checkpoint"))
-    return read_all_batches(spark, f"{base}/transitions", st.TRANSITIONS)
+    return read_all_batches(spark, f"{base}/transitions", settlement.TRANSITIONS)

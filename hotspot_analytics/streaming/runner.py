@@ -45,14 +45,15 @@ def latest_snapshot_path(spark: SparkSession, folder: str, below: int | None = N
     return found[-1] if found else None
 
 
-def completed_batches(spark: SparkSession, folder: str, below: int | None = None) -> list[str]:
-    """One completed folder per batch id under ``folder`` (a retried batch counts once)."""
-    return list({batch: path for batch, path in _completed(spark, folder) if below is None or batch < below}.values())
+def completed_batches(spark: SparkSession, folder: str, below: int | None = None, start: int = 0) -> list[str]:
+    """One completed folder per batch id from ``start`` to ``below`` under ``folder`` (a retried batch counts once)."""
+    return list({batch: path for batch, path in _completed(spark, folder)
+                 if start <= batch and (below is None or batch < below)}.values())
 
 
-def read_all_batches(spark: SparkSession, folder: str, schema, below: int | None = None) -> DataFrame:
-    """Everything appended under ``folder``, each micro-batch once; ``below`` leaves out that batch and later ones."""
-    paths = completed_batches(spark, folder, below)
+def read_all_batches(spark: SparkSession, folder: str, schema, below: int | None = None, start: int = 0) -> DataFrame:
+    """Everything that the micro-batches from ``start`` to ``below`` (left out) appended under ``folder``, each once."""
+    paths = completed_batches(spark, folder, below, start)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
