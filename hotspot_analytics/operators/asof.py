@@ -22,14 +22,15 @@ def attach_latest_before(events: DataFrame, sightings: DataFrame, payload: list[
     """Add ``match`` = struct(seq, *payload) of the latest sighting strictly before each event.
 
     ``events`` needs (seq, event_ts, key); ``sightings`` needs (seq, event_ts, key, *payload).
-    Arrival order is (event_ts, seq); NULL keys never match.
+    Arrival order is (event_ts, seq).  NULL keys never match and take no part in the windows, so that
+    many of them don't meet in one task.
     """
     bucket = F.floor(F.unix_seconds(F.col("event_ts")) / F.lit(bucket_seconds)).alias("_bucket")
     sight = F.struct(F.col("seq").alias("seq"), *[F.col(c) for c in payload])
     s = sightings.filter(F.col(key).isNotNull()).select(
         F.col(key).alias("_k"), "event_ts", "seq", bucket, sight.alias("_sight"))
     ev_cols = [c for c in events.columns]
-    e = events.select(*ev_cols, F.col(key).alias("_k"), bucket, F.lit(None).cast(s.schema["_sight"].dataType).alias("_sight"),
+    e = events.filter(F.col(key).isNotNull()).select(*ev_cols, F.col(key).alias("_k"), bucket, F.lit(None).cast(s.schema["_sight"].dataType).alias("_sight"),
                       F.lit(True).alias("_is_event"))
     s_rows = s.select(*[F.lit(None).cast(events.schema[c].dataType).alias(c) if c not in ("seq", "event_ts") else F.col(c)
                         for c in ev_cols], "_k", "_bucket", "_sight", F.lit(False).alias("_is_event"))
@@ -38,14 +39,14 @@ def attach_latest_before(events: DataFrame, sightings: DataFrame, payload: list[
     level1 = both.withColumn("_in", F.last("_sight", ignorenulls=True).over(within)).filter(F.col("_is_event"))
 
     last_per_bucket = s.groupBy("_k", "_bucket").agg(F.max_by("_sight", F.struct("event_ts", "seq")).alias("_lastb"))
-    keys = e.filter(F.col("_k").isNotNull()).select("_k", "_bucket").distinct() \
+    keys = e.select("_k", "_bucket").distinct() \
         .unionByName(last_per_bucket.select("_k", "_bucket")).distinct()
     earlier = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = keys.join(last_per_bucket, ["_k", "_bucket"], "left").select(
         "_k", "_bucket", F.last("_lastb", ignorenulls=True).over(earlier).alias("_prev"))
 
-    joined = level1.join(carried, ["_k", "_bucket"], "left")
-    return joined.select(*ev_cols, F.coalesce(F.col("_in"), F.col("_prev")).alias("match"))
+    joined = level1.join(carried, ["_k", "_bucket"], "left").select(*ev_cols, F.coalesce(F.col("_in"), F.col("_prev")).alias("match"))
+    return joined.unionByName(events.filter(F.col(key).isNull()).withColumn("match", F.lit(None).cast(joined.schema["match"].dataType)))
 
 
 def attach_session_as_of(purchases: DataFrame, callbacks: DataFrame, payments: DataFrame,

@@ -160,21 +160,30 @@ def monthly_revenue(payments: DataFrame, as_of) -> DataFrame:
     return daily_series(paid_by_age_hour(payments, as_of, 59), as_of, 30)
 
 
+#: The points of the three charts in one row of numbers: 24 hours, 7 days and 30 days.
+CHARTS = {"daily": (0, 24), "weekly": (24, 7), "monthly": (31, 30)}
+
+
 def cumulative_from_ages(ages: DataFrame, as_of) -> DataFrame:
-    daily = hourly_series(ages).select(
-        F.lit("daily").alias("period"), _hour_label(F.col("hour")).alias("time"), "current_sub", "prev_sub")
-    series = [daily] + [
-        daily_series(ages, as_of, n).select(
-            F.lit(p).alias("period"), F.date_format("day", "yyyy-MM-dd").alias("time"), "current_sub", "prev_sub")
-        for p, n in (("weekly", 7), ("monthly", 30))
-    ]
-    unioned = series[0].unionByName(series[1]).unionByName(series[2])
+    """All three charts from one pass over ``ages``: each of its rows goes to the points it counts for."""
+    d, age, hour = parse_instant(as_of).date(), F.col("age"), F.col("hour")
+    points = [F.when(age < 2, F.struct(hour.alias("point"), (age == 0).alias("now")))]
+    points += [F.when(age < 2 * n, F.struct((F.lit(first) + age % n).alias("point"), (age < n).alias("now")))
+               for first, n in (CHARTS["weekly"], CHARTS["monthly"])]
+    sums = ages.select("amount", F.explode(F.array_compact(F.array(*points))).alias("at")).groupBy(F.col("at.point").alias("point")).agg(
+        F.sum(F.when(F.col("at.now"), F.col("amount"))).alias("current_sub"),
+        F.sum(F.when(~F.col("at.now"), F.col("amount"))).alias("prev_sub"))
+    point = F.col("point")
+    period, time = F.lit("daily"), _hour_label(point)
+    for name in ("weekly", "monthly"):
+        first = CHARTS[name][0]
+        period = F.when(point >= first, F.lit(name)).otherwise(period)
+        time = F.when(point >= first, F.date_format(F.date_sub(F.lit(d), point - first), "yyyy-MM-dd")).otherwise(time)
+    series = _spine(ages.sparkSession, sum(n for _, n in CHARTS.values()), "point").join(sums, "point", "left").select(
+        period.alias("period"), time.alias("time"), "current_sub", "prev_sub")
     running = Window.partitionBy("period").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return unioned.select(
-        "period", "time",
-        F.sum("current_sub").over(running).cast(MONEY_SUM).alias("total"),
-        F.sum("prev_sub").over(running).cast(MONEY_SUM).alias("prev_total"),
-    )
+    return series.select("period", "time", *[F.coalesce(F.sum(c).over(running), _zero()).cast(MONEY_SUM).alias(total)
+                                             for c, total in (("current_sub", "total"), ("prev_sub", "prev_total"))])
 
 
 def cumulative_revenue(payments: DataFrame, as_of, period: str | None = None) -> DataFrame:

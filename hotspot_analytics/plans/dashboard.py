@@ -1,8 +1,8 @@
 """The admin dashboard document: one nested row built from one snapshot and one ``as_of``.
 
 All revenue figures and charts come from a single (day offset, hour) aggregate of the paid
-rows (at most 61 x 24 rows), so ``payments`` is scanned once for them; the activity page is a
-top-k.  Each part is a one-row frame, and the parts are joined on a constant key (one row per
+rows (at most 61 x 24 rows), which is written once, so ``payments`` is scanned once for them.  The
+activity page is a top-k.  Each part is a one-row frame, and the parts are joined on a constant key (one row per
 side), so assembling the document never multiplies rows.  ``locations`` holds one name per
 gateway, which is inherent to the document (the dashboard's location filter).
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotspot_analytics.operators import activity, catalog, revenue
+from hotspot_analytics.session import checkpoint_root
 
 
 def _one_row(df: DataFrame, *cols) -> DataFrame:
@@ -33,7 +34,8 @@ def export_dashboard(sessions: DataFrame, payments: DataFrame, packages: DataFra
 
     The filters affect only ``records`` and ``pagination``.
     """
-    ages = revenue.paid_by_age_hour(payments, as_of)
+    checkpoint_root(payments.sparkSession)
+    ages = revenue.paid_by_age_hour(payments, as_of).coalesce(1).checkpoint()
     earnings = _one_row(revenue.summary_from_ages(ages), F.struct("*").alias("earnings"))
     cumulative = revenue.cumulative_from_ages(ages, as_of)
     minutes_series = revenue.hourly_series(ages).select(F.format_string("%02d:00", "hour").alias("time"), "total_mins")

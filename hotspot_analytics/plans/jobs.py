@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant
-from hotspot_analytics.operators import access, activity, admin, asof, catalog, customers, gateways, maintenance, revenue
+from hotspot_analytics.operators import access, activity, admin, asof, bookkeeping, catalog, customers, gateways, maintenance, revenue
 from hotspot_analytics.sources import ingest, sinks
 from hotspot_analytics.session import fresh_path
 from hotspot_analytics.sources.tables import scan_table
@@ -26,6 +26,7 @@ from hotspot_analytics.streaming.runner import completed_batches, read_all_batch
 REPORT_AS_OF = "2025-03-30 18:00:00"
 SNAPSHOT_AT = "2025-03-31 00:00:00"
 ALERTS_SINCE = "2025-03-23 00:00:00"
+FORECAST_START = "2025-03-24"
 DEVELOPMENT_KEY = "test-key"
 HOT_GATEWAY = "hotspot-default"
 
@@ -212,8 +213,9 @@ def approx_gateway_active_devices(spark, folder):
     return activity.approx_gateway_active_devices(_activity(spark, folder))
 
 
-def export_activity_csv(spark, folder, path=None):
-    ordered = activity.ordered_activity(_activity(spark, folder))
+def export_activity_csv(spark, folder, path=None, **filters):
+    """The activity rows as CSV; ``filters`` are those of :func:`activity.apply_filters`."""
+    ordered = activity.ordered_activity(activity.apply_filters(_activity(spark, folder), **filters))
     target = sinks.write_activity_csv(ordered, activity.ACTIVITY_COLUMNS, path)
     schema = ordered.select(*activity.ACTIVITY_COLUMNS).schema
     return sinks.read_activity_csv(spark, target, schema)
@@ -299,6 +301,30 @@ def gateway_peak_load(spark, folder, last_day=SNAPSHOT_AT):
     return gateways.gateway_peak_load(ingest.ingest_auth_feed(_t(spark, folder, "auth_feed")), last_day)
 
 
+# ---- bookkeeping ---------------------------------------------------------------------------
+
+def receipt_reconciliation(spark, folder, until=SNAPSHOT_AT):
+    """Receipts from the callbacks before the payments were exported, against these payments."""
+    log = _t(spark, folder, "callbacks").filter(F.col("event_ts") < F.lit(parse_instant(until)))
+    return bookkeeping.receipt_reconciliation(ingest.ingest_receipts(log), _t(spark, folder, "payments"))
+
+
+def location_statements(spark, folder, path=None):
+    """Every location's monthly sales statement, written as CSV and read back."""
+    return sinks.write_statements(bookkeeping.statement_lines(_t(spark, folder, "payments")), path)
+
+
+def refresh_revenue_totals(spark, folder, since=SNAPSHOT_AT):
+    """Stored hourly totals brought up to date with the messages from ``since`` on; returns those that changed."""
+    stored = sinks.write_parquet(bookkeeping.hourly_totals(_t(spark, folder, "payments")), "totals/hourly")
+    updated = sinks.write_parquet(bookkeeping.hourly_totals(advance_ledger(spark, folder, since)), "totals/hourly")
+    return bookkeeping.changed_totals(stored, updated)
+
+
+def revenue_forecast(spark, folder, start=FORECAST_START):
+    return bookkeeping.revenue_forecast(_t(spark, folder, "payments"), start)
+
+
 # ---- maintenance ---------------------------------------------------------------------------
 
 def _sightings(spark, folder):
@@ -390,19 +416,19 @@ def delete_packages(spark, folder):
 
 # ---- multi-step jobs -----------------------------------------------------------------------
 
-def export_dashboard(spark, folder, as_of=REPORT_AS_OF):
+def export_dashboard(spark, folder, as_of=REPORT_AS_OF, page=1, page_size=activity.PAGE_SIZE, **filters):
+    """The dashboard document; ``filters`` are those of :func:`activity.apply_filters`."""
     from hotspot_analytics.plans.dashboard import export_dashboard as build
 
     return build(_t(spark, folder, "client_sessions"), _t(spark, folder, "payments"), _t(spark, folder, "packages"),
-                 as_of)
+                 as_of, page=page, page_size=page_size, **filters)
 
 
 def gateway_sync_cycle(spark, folder, since=SNAPSHOT_AT):
     from hotspot_analytics.plans.sync_cycle import gateway_sync_cycle as cycle
 
     out = cycle(_t(spark, folder, "payments"), _t(spark, folder, "packages"), _t(spark, folder, "client_sessions"),
-                ingest.ingest_heartbeats(_t(spark, folder, "heartbeats")), _router_clients(spark, folder),
-                ingest.ingest_acks(_t(spark, folder, "acks")), since)
+                _t(spark, folder, "heartbeats"), _router_clients(spark, folder), _t(spark, folder, "acks"), since)
     return out["summary"]
 
 

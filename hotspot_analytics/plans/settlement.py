@@ -1,11 +1,9 @@
 """Daily purchase-and-settlement job: handshakes, purchases and callbacks into new snapshots.
 
-Steps, each written to its own folder under ``<root>/settlement/<batch_id>/``:
-
-1. ``sessions``: accepted handshakes upserted into the session table (rejects quarantined).
-2. ``payments_pending``: accepted, priced purchases appended as PENDING (rejects quarantined).
-3. ``sessions_final`` / ``payments_final``: callbacks matched against the new tables; tokens
-   issued on paid sessions and payments settled (rejected callbacks quarantined).
+Rejected messages are quarantined.  The others are applied to sessions and payments in the order they
+happened, whatever their kind: a payment gets the gateway its device was on when it bought, and the
+token it had when the provider called back.  Each output is written to its own folder under
+``<root>/settlement/<batch_id>/``.
 
 Each attempt of a step writes a new folder; a step with a completed attempt (``_SUCCESS``) is
 read back instead of recomputed, so a rerun with the same ``batch_id`` after a failure resumes where it stopped and
@@ -16,13 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant
 from hotspot_analytics.operators import maintenance
-from hotspot_analytics.operators.asof import attach_latest_before
+from hotspot_analytics.operators.ledger import advance_with_steps
 from hotspot_analytics.session import checkpoint_root
 from hotspot_analytics.sources import ingest
 from hotspot_analytics.sources.tables import scan_path
@@ -70,32 +69,21 @@ def purchase_settlement_batch(spark: SparkSession, sessions: DataFrame, payments
     if since is not None:
         cut = F.col("event_ts") >= F.lit(parse_instant(since))
         handshakes, purchases, callbacks = handshakes.filter(cut), purchases.filter(cut), callbacks.filter(cut)
-    sightings = ingest.ingest_handshakes(handshakes)
-    priced = maintenance.price_purchases(ingest.ingest_purchases(purchases), packages, sessions)
-    # A device seen in this batch before it bought has the gateway of that sighting.
-    accepted_sightings = sightings.filter(F.col("reject_reason").isNull())
-    priced = attach_latest_before(priced, accepted_sightings, ["gateway_hash"]).withColumn(
-        "gateway_hash", F.coalesce("match.gateway_hash", "gateway_hash")).select(*priced.columns)
+    sightings, bought = ingest.ingest_handshakes(handshakes), ingest.ingest_purchases(purchases)
     parsed_callbacks = ingest.ingest_callbacks(callbacks)
-
-    out = {}
-    out["quarantine_handshakes"] = _step(spark, f"{base}/quarantine_handshakes",
-                                         lambda: sightings.filter(F.col("reject_reason").isNotNull()))
-    new_sessions = _step(spark, f"{base}/sessions", lambda: maintenance.upsert_sessions(sessions, sightings),
-                         "client_sessions")
-    out["quarantine_purchases"] = _step(spark, f"{base}/quarantine_purchases",
-                                        lambda: priced.filter(F.col("reject_reason").isNotNull()))
-    pending = _step(spark, f"{base}/payments_pending",
-                    lambda: maintenance.create_pending_payments(payments, priced), "payments")
-    out["quarantine_callbacks"] = _step(spark, f"{base}/quarantine_callbacks",
-                                        lambda: parsed_callbacks.filter(F.col("reject_reason").isNotNull()))
-    matched = _step(spark, f"{base}/matched_callbacks",
-                    lambda: maintenance.match_callbacks(parsed_callbacks, pending, new_sessions))
-    out["client_sessions"] = _step(spark, f"{base}/sessions_final",
-                                   lambda: maintenance.issue_session_tokens(new_sessions, matched, key), "client_sessions")
-    out["payments"] = _step(spark, f"{base}/payments_final",
-                            lambda: maintenance.settle_payments(pending, matched, key), "payments")
-    out["matched_callbacks"] = matched
+    priced = maintenance.price_purchases(bought, packages, sessions)
+    out = {f"quarantine_{name}": _step(spark, f"{base}/quarantine_{name}", lambda: rows.filter(F.col("reject_reason").isNotNull()))
+           for name, rows in (("handshakes", sightings), ("purchases", priced), ("callbacks", parsed_callbacks))}
+
+    @cache
+    def settled() -> tuple[DataFrame, DataFrame, DataFrame]:
+        none = [spark.createDataFrame([], f"seq bigint, event_ts timestamp, {column} string, reject_reason string")
+                for column in ("rhid", "gateway_hash")]
+        return advance_with_steps(payments, sessions, packages, sightings, bought, parsed_callbacks, *none, key)
+
+    out["payments"] = _step(spark, f"{base}/payments", lambda: settled()[0], "payments")
+    out["client_sessions"] = _step(spark, f"{base}/client_sessions", lambda: settled()[1], "client_sessions")
+    out["transitions"] = _step(spark, f"{base}/transitions", lambda: settled()[2])
     return out
 
 

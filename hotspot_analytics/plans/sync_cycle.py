@@ -16,24 +16,34 @@ from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant
 from hotspot_analytics.operators import access, maintenance
-from hotspot_analytics.sources import sinks
+from hotspot_analytics.sources import ingest, sinks
 
 SUMMARY_KINDS = ["heartbeats", "recovery_grants", "pending_grants", "reconnects", "authorized", "waiting"]
 
 
 def gateway_sync_cycle(payments: DataFrame, packages: DataFrame, sessions: DataFrame, heartbeats: DataFrame,
                        router_clients: DataFrame, acks: DataFrame, since, write: bool = True) -> dict[str, DataFrame]:
-    """Run one cycle; ``heartbeats`` and ``acks`` are ingested rows.  Returns the named outputs."""
-    counts = maintenance.heartbeat_counts(heartbeats, since)
+    """Run one cycle; ``heartbeats`` and ``acks`` are raw logs, of which only messages from ``since`` on are parsed.
+
+    Returns the named outputs.  What several of them need is written once and read back.
+    """
+    recent = F.col("event_ts") >= F.lit(parse_instant(since))
+    counts = maintenance.heartbeat_counts(ingest.ingest_heartbeats(heartbeats.filter(recent)))
     metered = maintenance.meter_balances(payments, counts)
     if write:
         metered = sinks.write_snapshot(metered, "payments")
     recovery = access.recovery_auth_queue(metered, packages)
+    if write:
+        recovery = sinks.write_parquet(recovery, "queues/recovery")
     pending = access.pending_auth_queue(metered, packages)
+    if write:
+        pending = sinks.write_parquet(pending, "queues/pending")
     reconnects = access.reconnect_candidates(recovery, router_clients)
     decisions = access.new_auth_decisions(pending, router_clients)
+    if write:
+        decisions = sinks.write_parquet(decisions, "queues/decisions")
     new_acks = access.acknowledgements(decisions).select("rhid")
-    received = acks.filter(F.col("event_ts") >= F.lit(parse_instant(since))).select("rhid")
+    received = ingest.ingest_acks(acks.filter(recent)).select("rhid")
     acknowledged = maintenance.apply_acks(metered, received.unionByName(new_acks))
     outputs = {"payments": acknowledged, "recovery": recovery, "pending": pending, "reconnects": reconnects,
                "decisions": decisions}

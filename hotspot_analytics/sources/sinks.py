@@ -122,3 +122,22 @@ def read_activity_csv(spark, path: str, schema) -> DataFrame:
          else F.col(f.name).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
+
+
+def write_statements(lines: DataFrame, path: str | None = None) -> DataFrame:
+    """Write each ``document`` of ``lines`` as an RFC 4180 CSV file in a folder of its name, and read all back.
+
+    A file has a header and its lines by ``line``.  One task sorts and writes a document, in a stream.
+    """
+    spark = lines.sparkSession
+    target = path or fresh_path(spark, "exports/statements")
+    columns = [c for c in lines.columns if c != "document"]
+    as_text = [F.date_format(c, CSV_TIMESTAMP).alias(c) if isinstance(lines.schema[c].dataType, schemas.TimestampType) else F.col(c)
+               for c in columns]
+    (lines.repartition("document").sortWithinPartitions("document", "line").select("document", *as_text)
+     .write.mode("errorifexists").partitionBy("document").option("header", True).option("quote", '"').option("escape", '"')
+     .option("nullValue", "").option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(target))
+    schema = ", ".join(f"`{c}` {lines.schema[c].dataType.simpleString()}" for c in columns)
+    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("nullValue", "\u0000").option("timestampFormat", CSV_TIMESTAMP).option("recursiveFileLookup", True).csv(target))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 from collections import Counter
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotspot_analytics.plans import jobs
+from hotspot_analytics.plans.settlement import purchase_settlement_batch
 from hotspot_analytics.sources.tables import scan_table
 from hotspot_analytics.streaming import settlement
 from hotspot_analytics.streaming.runner import read_all_batches, run_to_end
@@ -18,14 +20,14 @@ from tests.test_advance_ledger import HALF, SINCE, token
 LOGS = ("handshakes", "purchases", "callbacks", "acks")
 
 
-def replay(spark, folder):
-    """Payments, and every (checkout_id, transition), from the messages in the order they happened."""
+def replay(spark, folder, kinds=4):
+    """Payments, and every (checkout_id, transition), from the first ``kinds`` logs in the order they happened."""
     packages = {r.id: r for r in jobs.package_catalog(spark, folder).collect()}
     sessions = {r.mac_address: r.asDict() for r in scan_table(spark, folder, "client_sessions").collect()}
     payments = [r.asDict() for r in scan_table(spark, folder, "payments").collect()]
     steps = Counter()
     parse = (jobs.ingest_handshakes, jobs.ingest_purchases, jobs.ingest_callbacks, jobs.ingest_acks)
-    messages = [(r.event_ts, i, r.seq, r) for i, log in enumerate(parse) for r in log(spark, folder).where(f"event_ts >= '{SINCE}'").collect()]
+    messages = [(r.event_ts, i, r.seq, r) for i, log in enumerate(parse[:kinds]) for r in log(spark, folder).where(f"event_ts >= '{SINCE}'").collect()]
     for at, kind, seq, m in sorted(messages, key=lambda x: x[:3]):
         if kind != 3 and m.reject_reason:
             continue
@@ -88,3 +90,11 @@ def test_equals_the_messages_one_by_one(spark, folder, tmp_path, batches):
     assert Counter({(r.checkout_id, r.transition): r["count"] for r in rows.groupBy("checkout_id", "transition").count().collect()}) == steps
     assert rows.select("batch_id").distinct().count() == batches
     assert rows.filter(F.col("transition") == "CONNECTED").count() > 0
+
+
+def test_the_daily_batch_equals_the_messages_one_by_one(spark, folder):
+    inputs = [scan_table(spark, folder, name) for name in ("client_sessions", "payments", "packages", *LOGS[:3])]
+    out = purchase_settlement_batch(spark, *inputs, jobs.DEVELOPMENT_KEY, uuid.uuid4().hex, SINCE)
+    want, steps = replay(spark, folder, 3)
+    assert {r.id: r.asDict() for r in out["payments"].collect()} == want
+    assert Counter(r.transition for r in out["transitions"].collect()) == Counter(t for _, t in steps.elements())
