@@ -5,31 +5,36 @@ the corpus.  They differ only in their counts: the background's come from all do
 target's from trusted ones.  A document's score is the mean over its words of the target's loss
 minus the background's; the lower it is, the more the document reads like the target.
 
-The counts are never gathered.  Documents are numbered in blocks of bounded size; each block sends
-its distinct pairs to be summed, gets back the sums of those pairs only, and scores its documents.
+The counts are never gathered.  Documents are numbered in blocks of bounded size, kept as files.  A
+block sends a hash and the counts of each of its distinct pairs, packed into one cell for each range
+of hashes; a task adds up a range and returns what the other blocks have, in the order sent, without
+keys.  Counts of single words travel the same way.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotspot_analytics.llm.common import materialize, shuffle_partitions
+from hotspot_analytics.llm.record_files import open_folder
+from hotspot_analytics.session import fresh_path
 
 DISCOUNT = 0.75
 #: A block ends with the text that brings it to so many words.
 BLOCK_WORDS = 1 << 20
-#: Numbers that are no word's: any word, the start of a text, and the count of different followers.
-ANY, START, KINDS = range(3)
-BLOCK = "block long, doc_ids array<long>, trusted array<boolean>, sizes array<long>, words binary, ids binary"
-COUNTS = "block long, before long, after long, background long, target long"
+#: The number of the start of a text; those of words are greater.
+START = 0
+#: Distinct pairs of all blocks that one task adds up, about.
+RANGE_PAIRS = 1 << 22
+CELL = "block string, part int, data binary"
 SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -37,24 +42,54 @@ class WordNumbers(dict):
     """64-bit numbers of words, by hash."""
 
     def __missing__(self, word: str) -> int:
-        number = self[word] = max(xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")), KINDS + 1)
+        number = self[word] = max(xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")), START + 1)
         return number
 
 
-def blocks(docs: DataFrame, size: int = BLOCK_WORDS) -> DataFrame:
-    """Rows (doc_id, text, trusted) as blocks: the sorted numbers of a block's words, and its texts as places in them."""
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long arrays of numbers from 0 on, compressed.  The n-th bytes of all numbers lie side by side."""
+    planes = np.stack([column.astype("<u8").view(np.uint8).reshape(-1, 8).T for column in columns])
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    """The arrays of :func:`pack`, as rows."""
+    size = int.from_bytes(data[:8], "little")
+    if not size:
+        return np.zeros((columns, 0), np.int64)
+    planes = pa.decompress(data[8:], decompressed_size=size * 8 * columns, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(columns, 8, size).transpose(0, 2, 1)).view("<u8")[:, :, 0].astype(np.int64)
+
+
+def _cells(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int32(), pa.binary()))],
+                                      names=["block", "part", "data"])
+
+
+def blocks(docs: DataFrame, folder: str, size: int = BLOCK_WORDS) -> DataFrame:
+    """Write rows (doc_id, text, trusted) as blocks below ``folder``; returns (block, words): each one's file and size.
+
+    A file holds the sorted numbers of the block's words, and its texts as places in them.
+    """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            words, ids = np.unique(np.concatenate([np.arange(KINDS + 1, dtype=np.uint64), *texts]), return_inverse=True)
-            packed = ids[KINDS + 1:].astype("<u4").tobytes()
-            columns = [[next(places)], [keys], [trusted], [[len(t) - 1 for t in texts]], [words.tobytes()], [packed]]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()),
-                                                          pa.list_(pa.int64()), pa.binary(), pa.binary()))],
-                names=[part.split()[0] for part in BLOCK.split(", ")])
-
-        places = count(TaskContext.get().partitionId() << 32)
+            words, ids, times = np.unique(np.concatenate([np.arange(START + 1, dtype=np.uint64), *texts]), return_inverse=True,
+                                          return_counts=True)
+            # Frequent words get small numbers in the file, which take less room.
+            rank = np.argsort(-times, kind="stable")
+            place = np.empty_like(rank)
+            place[rank] = np.arange(len(rank))
+            name = f"{folder}/{uuid.uuid4().hex}.block"
+            known = [key is not None for key in keys]
+            parts = (pack(words, rank), pack(place[ids[START + 1:]]), pack(
+                np.array([key or 0 for key in keys]), np.array(known), np.array(trusted), np.array([len(t) - 1 for t in texts])))
+            system, path = open_folder(name)
+            with system.open_output_stream(path) as file:
+                for part in parts:
+                    file.write(len(part).to_bytes(8, "little") + part)
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ids)])], names=["block", "words"])
+
         numbers, keys, trusted, texts, held = WordNumbers(), [], [], [], 0
         for batch in batches:
             for key, text, yes in zip(*(column.to_pylist() for column in batch.columns)):
@@ -69,126 +104,123 @@ def blocks(docs: DataFrame, size: int = BLOCK_WORDS) -> DataFrame:
         if texts:
             yield block()
 
-    return docs.select("doc_id", "text", "trusted").mapInArrow(work, BLOCK)
+    system, path = open_folder(folder)
+    system.create_dir(path)
+    return docs.select("doc_id", "text", "trusted").mapInArrow(work, "block string, words long")
 
 
 class Block:
-    """The word pairs of a block's texts, and how often each occurs in it.
+    """The distinct word pairs of a block's texts, and how often each occurs: in all of them, in the trusted ones.
 
-    A pair's key holds the places of its two words; pairs with ``ANY`` count single words.
+    A pair's key holds the places of its two words.  ``pairs`` and ``counts`` are in the order of ``hashes``.
     """
 
-    def __init__(self, trusted: list[bool], sizes: list[int], words: bytes, ids: bytes) -> None:
-        self.words = np.frombuffer(words, np.uint64)
-        self.trusted, self.sizes = np.array(trusted, bool), np.array(sizes, np.int64)
-        places = np.frombuffer(ids, "<u4").astype(np.int64)
+    def __init__(self, name: str) -> None:
+        system, path = open_folder(name)
+        with system.open_input_file(path) as file:
+            words, ids, docs = (unpack(file.read(int.from_bytes(file.read(8), "little")), n) for n in (2, 1, 4))
+        self.words = words[0].view(np.uint64)
+        self.doc_ids = [key if known else None for key, known in zip(docs[0].tolist(), docs[1].tolist())]
+        self.trusted, self.sizes, places = docs[2].astype(bool), docs[3], words[1][ids[0]]
         inside = places[1:] != START
-        self.doc = np.repeat(np.arange(len(sizes)), self.sizes)
-        pairs, self.pair = np.unique((places[:-1] << 32 | places[1:])[inside], return_inverse=True)
-        every = np.bincount(self.pair, minlength=len(pairs))
-        some = np.bincount(self.pair[self.trusted[self.doc]], minlength=len(pairs))
-        singles = np.r_[pairs & 0xFFFFFFFF, pairs >> 32 << 32, np.zeros(len(pairs), np.int64)]
-        single, which = np.unique(singles, return_inverse=True)
-        # Places of ANY are 0, so single words come as (ANY, word) and (word, ANY).
-        sums = [np.bincount(which, np.tile(n, 3), len(single)).astype(np.int64) for n in (every, some)]
-        keys = np.r_[single, pairs]
-        order = np.argsort(keys)
-        self.keys, self.background, self.target = keys[order], np.r_[sums[0], every][order], np.r_[sums[1], some][order]
-        self.pairs = pairs
-
-
-def block_counts(numbered: DataFrame) -> DataFrame:
-    """(block, before, after, background, target) for each distinct pair of each block."""
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = Block(row["trusted"], row["sizes"], row["words"], row["ids"])
-                words = found.words.view(np.int64)
-                columns = (np.full(len(found.keys), row["block"]), words[found.keys >> 32], words[found.keys & 0xFFFFFFFF],
-                           found.background, found.target)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[p.split()[0] for p in COUNTS.split(", ")])
-
-    return numbered.select("block", "trusted", "sizes", "words", "ids").mapInArrow(work, COUNTS)
-
-
-def summed(rows: np.ndarray) -> list[np.ndarray]:
-    """From :func:`block_counts` rows with all blocks of each pair side by side: sums for the blocks, and followers.
-
-    A block that has a pair alone knows its sum; it is sent none.  Followers are rows without a
-    block (-1): for a word, how many different words follow it, here and in the target.
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        pairs, pair = np.unique((places[:-1] << 32 | places[1:])[inside], return_inverse=True)
+        hashes = self._hashes(pairs)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.pairs = hashes[order], pairs[order]
+        self.pair = np.empty_like(order)
+        self.pair[order] = np.arange(len(order))
+        self.pair = self.pair[pair]
+        self.counts = np.array([np.bincount(self.pair, minlength=len(pairs)),
+                                np.bincount(self.pair[self.trusted[self.doc]], minlength=len(pairs))], np.int64)
+
+    def _hashes(self, pairs: np.ndarray) -> np.ndarray:
+        """56 bits for each pair of words."""
+        mixed = self.words[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + self.words[pairs & 0xFFFFFFFF]
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+        return (mixed >> np.uint64(8)).astype(np.int64)
+
+    def word_hashes(self) -> np.ndarray:
+        """56 bits for each word, ascending like the words."""
+        return np.where(self.words <= START, self.words, np.maximum(self.words >> np.uint64(8), START + 1)).astype(np.int64)
+
+    def by_word(self, which: int, chosen: np.ndarray) -> np.ndarray:
+        """``chosen``, a number for each pair, summed for each word as a pair's first (0) or second (1) one."""
+        word = self.pairs & 0xFFFFFFFF if which else self.pairs >> 32
+        return np.bincount(word, chosen, len(self.words)).astype(np.int64)
+
+
+def dealt(name: str, hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Ascending hashes of 56 bits with their counts, as a cell for each range of hashes."""
+    cuts = np.searchsorted((hashes >> 24) * parts >> 32, np.arange(parts + 1)).tolist()
+    return _cells([(name, i, pack(np.diff(hashes[a:b], prepend=0), *counts[:, a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+
+
+def added_up(cells: DataFrame, columns: int, parts: int, own: int) -> DataFrame:
+    """For each cell of :func:`dealt`, the counts of all blocks, and 1 if no block before it has the hash.
+
+    With ``own`` 0 the cell's own counts are left out of its sums: most are then 0, which takes little room.
+
+    A row without a block holds the number of different hashes in the range, and the sums of the first two
+    counts.  Blocks go by name, so a task that is run again returns the same.
     """
-    block, before, after, background, target = rows
-    starts = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])])
-    sizes = np.diff(np.r_[starts, len(block)])
-    sums = [np.add.reduceat(n, starts) for n in (background, target)]
-    sent = np.repeat((sizes > 1) | (after[starts] == ANY), sizes)
-    back = [block[sent], before[sent], after[sent], *(np.repeat(n, sizes)[sent] for n in sums)]
-    real = after[starts] != ANY
-    words, which = np.unique(before[starts][real], return_inverse=True)
-    kinds = [np.bincount(which, n[real] > 0, len(words)).astype(np.int64) for n in sums]
-    return [np.r_[a, b] for a, b in zip(back, [np.full(len(words), -1), words, np.full(len(words), KINDS), *kinds])]
-
-
-def corpus_counts(counts: DataFrame) -> DataFrame:
-    """The sums over all blocks, for every block that needs them, as rows like those of ``counts``."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(rows: list[np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in summed(rows)], names=[p.split()[0] for p in COUNTS.split(", ")])
-
-        waiting: list[list[np.ndarray]] = []
+        held: dict[int, list] = {}
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            waiting.append([column.to_numpy() for column in batch.columns])
-            if all(waiting[-1][i][-1] == waiting[0][i][0] for i in (1, 2)):
-                continue  # still the first pair: wait for its end
-            rows = [np.concatenate(side) for side in zip(*waiting)]
-            end = int(np.flatnonzero((rows[1] != rows[1][-1]) | (rows[2] != rows[2][-1]))[-1]) + 1
-            yield batch_of([c[:end] for c in rows])
-            waiting = [[c[end:] for c in rows]]
-        if waiting:
-            yield batch_of([np.concatenate(side) for side in zip(*waiting)])
-
-    sums = materialize(counts.repartition(shuffle_partitions(counts.sparkSession), "before", "after")
-                       .sortWithinPartitions("before", "after").mapInArrow(work, COUNTS))
-    kinds = sums.where("block < 0").groupBy("before").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    asked = sums.where((F.col("block") >= 0) & (F.col("after") == ANY)).select("block", "before")
-    return sums.where("block >= 0").unionByName(asked.join(kinds, "before").withColumn("after", F.lit(KINDS).cast("long")))
-
-
-def losses(block: Block, counts: np.ndarray, kinds: np.ndarray, vocabulary: int, seen: np.ndarray) -> np.ndarray:
+            for name, part, data in zip(*(column.to_pylist() for column in batch.columns)):
+                held.setdefault(part, []).append((name, data))
+        for part, rows in held.items():
+            rows.sort()
+            found = [unpack(data, columns + 1) for _, data in rows]
+            ends = np.cumsum([f.shape[1] for f in found])[:-1]
+            hashes, counts = np.concatenate([np.cumsum(f[0]) for f in found]), np.concatenate([f[1:] for f in found], axis=1)
+            _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            sums = [np.bincount(which, c, len(first)).astype(np.int64) for c in counts]
+            new = np.zeros(len(hashes), np.int64)
+            new[first] = 1
+            others = np.array([*(total[which] - (1 - own) * count for total, count in zip(sums, counts)), new])
+            yield _cells([(name, part, pack(*back)) for (name, _), back in zip(rows, np.split(others, ends, axis=1))])
+            yield _cells([(None, part, pack(np.array([(sums[0] > 0).sum(), sums[0].sum(), sums[1].sum()])))])
+
+    return cells.repartitionById(parts, "part").mapInArrow(work, CELL)
+
+
+def losses(block: Block, counts: np.ndarray, first: np.ndarray, second: np.ndarray, kinds: np.ndarray, total: int,
+           vocabulary: int, seen: np.ndarray) -> np.ndarray:
     """The mean loss of each text of a block under one model; NaN without words.
 
-    ``counts`` belong to the block's keys, ``kinds`` (different followers) to its words.  Of texts
-    that the model has ``seen`` the text's own counts are taken out first, so that no text is known by heart.
+    ``counts`` belong to the block's pairs; ``first`` and ``second`` (uses as a pair's first and second word) and
+    ``kinds`` (different followers) to its words.  Of texts that the model has ``seen`` the text's own
+    counts are taken out first, so that no text is known by heart.
     """
     size = len(block.words)
     uses, times = np.unique(block.doc * len(block.pairs) + block.pair, return_counts=True)
-    doc, pairs = uses // len(block.pairs), block.pairs[uses % len(block.pairs)]
-    before, after = pairs >> 32, pairs & 0xFFFFFFFF
+    doc, pair = uses // len(block.pairs), uses % len(block.pairs)
+    before, after = block.pairs[pair] >> 32, block.pairs[pair] & 0xFFFFFFFF
     own = times * seen[doc]
 
-    def count_of(keys: np.ndarray) -> np.ndarray:
-        return counts[np.searchsorted(block.keys, keys)]
-
     def own_sum(words: np.ndarray, values: np.ndarray) -> np.ndarray:
         _, which = np.unique(doc * size + words, return_inverse=True)
         return np.bincount(which, values)[which]
 
-    now = count_of(pairs)
-    known, left = np.maximum(now - DISCOUNT, 0), np.maximum(now - own - DISCOUNT, 0)
-    first = np.maximum(count_of(before << 32) - own_sum(before, own), 1)
+    known, left = np.maximum(counts[pair] - DISCOUNT, 0), np.maximum(counts[pair] - own - DISCOUNT, 0)
+    follows = np.maximum(first[before] - own_sum(before, own), 1)
     # What the pairs leave over goes to the second word's own share.
-    kept = count_of(before << 32) - DISCOUNT * kinds[before] - own_sum(before, known - left)
-    total = counts[0] - (block.sizes * seen)[doc]
-    word = (np.maximum(count_of(after) - own_sum(after, own), 0) + 1) / (total + vocabulary)
-    each = -np.log(np.minimum(left / first + np.clip(1 - kept / first, 1e-3, 1) * word, 1))
+    kept = first[before] - DISCOUNT * kinds[before] - own_sum(before, known - left)
+    word = (np.maximum(second[after] - own_sum(after, own), 0) + 1) / (total - (block.sizes * seen)[doc] + vocabulary)
+    each = -np.log(np.minimum(left / follows + np.clip(1 - kept / follows, 1e-3, 1) * word, 1))
     with np.errstate(invalid="ignore"):
         return np.bincount(doc, each * times, len(block.sizes)) / block.sizes
 
 
+def _joined(cells: pa.Table, columns: int) -> np.ndarray:
+    """The cells of a block, range by range, as one."""
+    parts = [unpack(data, columns) for data in cells.sort_by("part").column("data").to_pylist() if data is not None]
+    return np.concatenate([np.zeros((columns, 0), np.int64), *parts], axis=1)
+
+
 def score_documents(docs: DataFrame, target_ids: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, score) for every row of ``docs`` (doc_id, text, ...).
 
@@ -199,31 +231,45 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, block_words: int = B
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
         "doc_id", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    numbered = materialize(blocks(marked, block_words))
-
-    def work(block: pa.Table, sums: pa.Table) -> pa.Table:
-        names = [part.split()[0] for part in SCORES.split(", ")]
-        parts = [pa.table([pa.array([], pa.int64())] * 2 + [pa.array([], pa.float64())] * 2, names=names)]
-        for row in block.to_pylist():
-            own = Block(row["trusted"], row["sizes"], row["words"], row["ids"])
-            found = [np.full(len(own.sizes), np.nan)] * 2
-            if len(own.pairs):
-                before, after = (np.searchsorted(own.words, sums[name].to_numpy().view(np.uint64)) for name in ("before", "after"))
-                kind = after == KINDS
-                at = np.searchsorted(own.keys, (before << 32 | after)[~kind])
-                found = []
-                followers = np.zeros((2, len(own.words)))
-                for i, name in enumerate(("target", "background")):
-                    values = sums[name].to_numpy()
-                    getattr(own, name)[at] = values[~kind]
-                    followers[i, before[kind]] = values[kind]
-                for i, seen in enumerate((own.trusted, np.ones(len(own.sizes), bool))):
-                    counts = (own.target, own.background)[i]
-                    found.append(losses(own, counts, followers[i], followers[1, ANY], seen))
-            parts.append(pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(own.sizes),
-                                   *(pa.array(x, from_pandas=True) for x in found)], names=names))
-        return pa.concat_tables(parts)
-
-    sums = corpus_counts(block_counts(numbered))
-    return numbered.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(work, SCORES).withColumn(
+    spark = docs.sparkSession
+    numbered = materialize(blocks(marked, fresh_path(spark, "blocks"), block_words))
+    n_blocks, words = numbered.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
+    parts = int(max(shuffle_partitions(spark), words // RANGE_PAIRS))
+
+    def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                block = Block(name)
+                yield dealt(name, block.hashes, block.counts, parts)
+
+    def send_words(key: tuple, cells: pa.Table) -> pa.Table:
+        """The uses and followers of the block's words; what others have of its pairs goes along as part -1."""
+        block, others = Block(key[0].as_py()), _joined(cells, 3)
+        # A pair counts as a follower once, in the first block that has it.
+        kinds = [block.by_word(0, (others[2] == 1) & (block.counts[i] + others[i] > 0)) for i in range(2)]
+        uses = [block.by_word(which, block.counts[i]) for which in (1, 0) for i in range(2)]
+        return pa.Table.from_batches([dealt(key[0].as_py(), block.word_hashes(), np.array(uses + kinds), parts),
+                                      _cells([(key[0].as_py(), -1, pack(*others[:2]))])])
+
+    whole = numbered.select("block", F.lit(-2).alias("part"), F.lit(None).cast("binary").alias("data"))
+    pairs = added_up(numbered.select("block").repartition(max(n_blocks, 1)).mapInArrow(send_pairs, CELL), 2, parts, 0)
+    sent = materialize(pairs.where("block is not null").unionByName(whole).groupBy("block").applyInArrow(send_words, CELL))
+    back = materialize(added_up(sent.where("part >= 0"), 6, parts, 1))
+    sums = [unpack(row.data, 1)[0] for row in back.where("block is null").select("data").collect()]
+    vocabulary, *totals = np.sum(sums, axis=0).tolist() if sums else (0, 0, 0)
+
+    def score(key: tuple, cells: pa.Table) -> pa.Table:
+        block, of_pairs = Block(key[0].as_py()), np.array(cells.column("part").to_pylist()) < 0
+        found = [np.full(len(block.sizes), np.nan)] * 2
+        if len(block.pairs):
+            counts = block.counts + _joined(cells.filter(pa.array(of_pairs)), 2)
+            words = _joined(cells.filter(pa.array(~of_pairs)), 7)
+            second, first, kinds = (words[at:at + 2] for at in (0, 2, 4))
+            found = [losses(block, counts[i], first[i], second[i], kinds[i], totals[i], vocabulary, seen)
+                     for i, seen in ((1, block.trusted), (0, np.ones(len(block.sizes), bool)))]
+        return pa.table([pa.array(block.doc_ids, pa.int64()), pa.array(block.sizes), *(pa.array(x, pa.float64(), from_pandas=True) for x in found)],
+                        names=[part.split()[0] for part in SCORES.split(", ")])
+
+    cells = sent.where("part = -1").unionByName(back.where("block is not null"))
+    return cells.groupBy("block").applyInArrow(score, SCORES).withColumn(
         "score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
