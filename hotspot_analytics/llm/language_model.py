@@ -67,7 +67,7 @@ def _cells(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
 
 
 def blocks(docs: DataFrame, folder: str, size: int = BLOCK_WORDS) -> DataFrame:
-    """Write rows (doc_id, text, trusted) as blocks below ``folder``; returns (block, words): each one's file and size.
+    """Write rows (doc_id, text) as blocks below ``folder``; returns (block, words, doc_ids): each one's file and size.
 
     A file holds the sorted numbers of the block's words, and its texts as places in them.
     """
@@ -81,32 +81,51 @@ def blocks(docs: DataFrame, folder: str, size: int = BLOCK_WORDS) -> DataFrame:
             place = np.empty_like(rank)
             place[rank] = np.arange(len(rank))
             name = f"{folder}/{uuid.uuid4().hex}.block"
-            known = [key is not None for key in keys]
-            parts = (pack(words, rank), pack(place[ids[START + 1:]]), pack(
-                np.array([key or 0 for key in keys]), np.array(known), np.array(trusted), np.array([len(t) - 1 for t in texts])))
+            parts = pack(words, rank), pack(place[ids[START + 1:]]), pack(np.array([len(t) - 1 for t in texts]))
             system, path = open_folder(name)
             with system.open_output_stream(path) as file:
                 for part in parts:
                     file.write(len(part).to_bytes(8, "little") + part)
-            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ids)])], names=["block", "words"])
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ids)]), pa.array([keys], pa.list_(pa.int64()))],
+                                              names=["block", "words", "doc_ids"])
 
-        numbers, keys, trusted, texts, held = WordNumbers(), [], [], [], 0
+        numbers, keys, texts, held = WordNumbers(), [], [], 0
         for batch in batches:
-            for key, text, yes in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = (text or "").lower().split()
                 texts.append(np.fromiter(chain((START,), map(numbers.__getitem__, words)), np.uint64, len(words) + 1))
                 keys.append(key)
-                trusted.append(yes)
                 held += len(words) + 1
                 if held >= size:
                     yield block()
-                    numbers, keys, trusted, texts, held = WordNumbers(), [], [], [], 0
+                    numbers, keys, texts, held = WordNumbers(), [], [], 0
         if texts:
             yield block()
 
     system, path = open_folder(folder)
     system.create_dir(path)
-    return docs.select("doc_id", "text", "trusted").mapInArrow(work, "block string, words long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, "block string, words long, doc_ids array<long>")
+
+
+def trusted_places(numbered: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """For every block a cell of part -2 with its documents, and whether each is trusted.
+
+    Only ids are joined, so texts stay where they are.
+    """
+    trusted = target_ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    found = numbered.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(trusted, "doc_id").groupBy("block").agg(
+        F.collect_list("place").alias("places"))
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name, keys, places in zip(*(column.to_pylist() for column in batch.columns)):
+                yes = np.zeros(len(keys), np.int64)
+                yes[places or []] = 1
+                rows.append((name, -2, pack(np.array([key or 0 for key in keys], np.int64), np.array([key is not None for key in keys]), yes)))
+            yield _cells(rows)
+
+    return numbered.select("block", "doc_ids").join(found, "block", "left").mapInArrow(work, CELL)
 
 
 class Block:
@@ -115,13 +134,14 @@ class Block:
     A pair's key holds the places of its two words.  ``pairs`` and ``counts`` are in the order of ``hashes``.
     """
 
-    def __init__(self, name: str) -> None:
+    def __init__(self, name: str, docs: bytes) -> None:
         system, path = open_folder(name)
         with system.open_input_file(path) as file:
-            words, ids, docs = (unpack(file.read(int.from_bytes(file.read(8), "little")), n) for n in (2, 1, 4))
+            words, ids, sizes = (unpack(file.read(int.from_bytes(file.read(8), "little")), n) for n in (2, 1, 1))
+        keys, known, trusted = unpack(docs, 3)
         self.words = words[0].view(np.uint64)
-        self.doc_ids = [key if known else None for key, known in zip(docs[0].tolist(), docs[1].tolist())]
-        self.trusted, self.sizes, places = docs[2].astype(bool), docs[3], words[1][ids[0]]
+        self.doc_ids = pa.array(keys, mask=known == 0)
+        self.trusted, self.sizes, places = trusted == 1, sizes[0], words[1][ids[0]]
         inside = places[1:] != START
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
         pairs, pair = np.unique((places[:-1] << 32 | places[1:])[inside], return_inverse=True)
@@ -215,9 +235,9 @@ def losses(block: Block, counts: np.ndarray, first: np.ndarray, second: np.ndarr
         return np.bincount(doc, each * times, len(block.sizes)) / block.sizes
 
 
-def _joined(cells: pa.Table, columns: int) -> np.ndarray:
+def _joined(cells: dict[int, bytes], columns: int) -> np.ndarray:
     """The cells of a block, range by range, as one."""
-    parts = [unpack(data, columns) for data in cells.sort_by("part").column("data").to_pylist() if data is not None]
+    parts = [unpack(cells[part], columns) for part in sorted(cells) if part >= 0]
     return np.concatenate([np.zeros((columns, 0), np.int64), *parts], axis=1)
 
 
@@ -227,49 +247,46 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, block_words: int = B
     ``target_ids`` (doc_id) names the trusted documents; nulls, repeats and unknown ids in it do
     not matter.  Texts without words, null ones included, have no loss and the score 0.
     """
-    trusted = target_ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     spark = docs.sparkSession
-    numbered = materialize(blocks(marked, fresh_path(spark, "blocks"), block_words))
+    numbered = materialize(blocks(docs, fresh_path(spark, "blocks"), block_words))
+    whole = materialize(trusted_places(numbered, target_ids))
     n_blocks, words = numbered.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
     parts = int(max(shuffle_partitions(spark), words // RANGE_PAIRS))
 
     def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch.column(0).to_pylist():
-                block = Block(name)
+            for name, documents in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                block = Block(name, documents)
                 yield dealt(name, block.hashes, block.counts, parts)
 
     def send_words(key: tuple, cells: pa.Table) -> pa.Table:
         """The uses and followers of the block's words; what others have of its pairs goes along as part -1."""
-        block, others = Block(key[0].as_py()), _joined(cells, 3)
+        parts_of = dict(zip(cells.column("part").to_pylist(), cells.column("data").to_pylist()))
+        block, others = Block(key[0].as_py(), parts_of[-2]), _joined(parts_of, 3)
         # A pair counts as a follower once, in the first block that has it.
         kinds = [block.by_word(0, (others[2] == 1) & (block.counts[i] + others[i] > 0)) for i in range(2)]
         uses = [block.by_word(which, block.counts[i]) for which in (1, 0) for i in range(2)]
         return pa.Table.from_batches([dealt(key[0].as_py(), block.word_hashes(), np.array(uses + kinds), parts),
                                       _cells([(key[0].as_py(), -1, pack(*others[:2]))])])
 
-    whole = numbered.select("block", F.lit(-2).alias("part"), F.lit(None).cast("binary").alias("data"))
-    pairs = added_up(numbered.select("block").repartition(max(n_blocks, 1)).mapInArrow(send_pairs, CELL), 2, parts, 0)
+    pairs = added_up(whole.repartition(max(n_blocks, 1)).mapInArrow(send_pairs, CELL), 2, parts, 0)
     sent = materialize(pairs.where("block is not null").unionByName(whole).groupBy("block").applyInArrow(send_words, CELL))
     back = materialize(added_up(sent.where("part >= 0"), 6, parts, 1))
     sums = [unpack(row.data, 1)[0] for row in back.where("block is null").select("data").collect()]
     vocabulary, *totals = np.sum(sums, axis=0).tolist() if sums else (0, 0, 0)
 
     def score(key: tuple, cells: pa.Table) -> pa.Table:
-        block, of_pairs = Block(key[0].as_py()), np.array(cells.column("part").to_pylist()) < 0
+        parts_of = dict(zip(cells.column("part").to_pylist(), cells.column("data").to_pylist()))
+        block = Block(key[0].as_py(), parts_of[-2])
         found = [np.full(len(block.sizes), np.nan)] * 2
         if len(block.pairs):
-            counts = block.counts + _joined(cells.filter(pa.array(of_pairs)), 2)
-            words = _joined(cells.filter(pa.array(~of_pairs)), 7)
+            counts, words = block.counts + unpack(parts_of[-1], 2), _joined(parts_of, 7)
             second, first, kinds = (words[at:at + 2] for at in (0, 2, 4))
             found = [losses(block, counts[i], first[i], second[i], kinds[i], totals[i], vocabulary, seen)
                      for i, seen in ((1, block.trusted), (0, np.ones(len(block.sizes), bool)))]
-        return pa.table([pa.array(block.doc_ids, pa.int64()), pa.array(block.sizes), *(pa.array(x, pa.float64(), from_pandas=True) for x in found)],
+        return pa.table([block.doc_ids, pa.array(block.sizes), *(pa.array(x, pa.float64(), from_pandas=True) for x in found)],
                         names=[part.split()[0] for part in SCORES.split(", ")])
 
-    cells = sent.where("part = -1").unionByName(back.where("block is not null"))
+    cells = whole.unionByName(sent.where("part = -1")).unionByName(back.where("block is not null"))
     return cells.groupBy("block").applyInArrow(score, SCORES).withColumn(
         "score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
