@@ -135,8 +135,9 @@ def test_stream_hourly_revenue_equals_batch_on_ordered_input(spark, folder, tmp_
     os.makedirs(os.path.join(land, "payments.parquet"))
     n = table.num_rows
     for i in range(3):
-        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3),
-                       os.path.join(land, "payments.parquet", f"part-{i}.parquet"))
+        path = os.path.join(land, "payments.parquet", f"part-{i}.parquet")
+        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # a stream takes files in the order of their times
     base = str(tmp_path / "out")
     stream = spark.readStream.schema(scan_table(spark, folder, "payments").schema).option("maxFilesPerTrigger", 1) \
         .parquet(os.path.join(land, "payments.parquet"))
