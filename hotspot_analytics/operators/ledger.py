@@ -17,7 +17,7 @@ before the ACK.  The rebuild keeps the order across kinds instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant, whole_seconds
@@ -67,6 +67,20 @@ def rebuild_ledger(packages: DataFrame, sightings: DataFrame, purchases: DataFra
 SEQ_BITS = 56
 
 
+def in_one_order(sessions: DataFrame, *logs: DataFrame) -> list[DataFrame]:
+    """The logs with numbers that order messages of one moment by log; stored sessions are sightings before all others."""
+    logs = [log.withColumn("seq", F.col("seq") + F.lit(i << SEQ_BITS)) for i, log in enumerate(logs)]
+    stored = sessions.select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.lit(0)).alias("event_ts"), "mac_address", "token", "gateway_hash",
+        F.lit(None).cast("string").alias("reject_reason"))
+    return [stored.unionByName(logs[0].select(stored.columns)), *logs[1:]]
+
+
+def own_number(number: str) -> Column:
+    """A message's number within its log again."""
+    return F.when(F.col(number) >= 1 << SEQ_BITS, F.col(number).bitwiseAND(F.lit((1 << SEQ_BITS) - 1))).otherwise(F.col(number))
+
+
 def advance_ledger(payments: DataFrame, sessions: DataFrame, packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
                    callbacks: DataFrame, acks: DataFrame, heartbeats: DataFrame, key: str,
                    step: int = HEARTBEAT_STEP_MINUTES) -> tuple[DataFrame, DataFrame]:
@@ -84,16 +98,10 @@ def advance_with_steps(payments: DataFrame, sessions: DataFrame, packages: DataF
 
     A stored session counts as a sighting before all others, whose number is the session's id.
     """
-    logs = [log.withColumn("seq", F.col("seq") + F.lit(i << SEQ_BITS))
-            for i, log in enumerate((sightings, purchases, callbacks, acks, heartbeats))]
-    stored = sessions.select(
-        F.col("id").alias("seq"), F.timestamp_seconds(F.lit(0)).alias("event_ts"), "mac_address", "token", "gateway_hash",
-        F.lit(None).cast("string").alias("reject_reason"))
-    logs[0] = stored.unionByName(logs[0].select(stored.columns))
-    ledger, outcomes, acknowledged = replay_logs(packages, *logs, key, payments, step)
-    number = F.when(F.col("id") >= 1 << SEQ_BITS, F.col("id").bitwiseAND(F.lit((1 << SEQ_BITS) - 1))).otherwise(F.col("id"))
-    steps = _steps(payments, ledger, outcomes, acknowledged).withColumn("id", number).withColumnRenamed("id", "payment_id")
-    ledger = ledger.withColumn("id", number)
+    logs = in_one_order(sessions, sightings, purchases, callbacks, acks, heartbeats)
+    ledger, outcomes, acknowledged, _ = replay_logs(packages, *logs, key, payments, step)
+    steps = _steps(payments, ledger, outcomes, acknowledged).withColumn("id", own_number("id")).withColumnRenamed("id", "payment_id")
+    ledger = ledger.withColumn("id", own_number("id"))
     issued = outcomes.filter((F.col("outcome") == "PAID") & (F.col("_at.seq") >= 0)).groupBy(F.col("sid").alias("id")).agg(
         F.max_by(F.struct("rhid"), "_at").alias("_issued"))
     after = upsert_sessions(sessions, sightings).join(issued, "id", "left").withColumn(
@@ -117,11 +125,14 @@ def _steps(payments: DataFrame, ledger: DataFrame, outcomes: DataFrame, acknowle
 
 
 def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame, callbacks: DataFrame, acks: DataFrame,
-                heartbeats: DataFrame, key: str, snapshot: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ``payments`` table after all messages, what each callback made of each payment, and its acknowledgement.
+                heartbeats: DataFrame, key: str, snapshot: DataFrame | None,
+                step: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The ``payments`` table after all messages, what callbacks made of each payment, its acknowledgement and its metering.
 
     The second table has (id, outcome, _at, sid, rhid, _end): the outcome holds from ``_at`` to ``_end``.
-    The third has (id, _ack), the first acknowledgement of each payment that has one.
+    The third has (id, _ack), the first acknowledgement of each payment that has one.  The fourth has
+    (id, gateway_hash, bought, _from, _end, _ack): heartbeats between ``_from`` and ``_end`` charge the payment,
+    which had ``bought`` minutes before all of them.
     """
     sightings = sightings.filter(F.col("reject_reason").isNull())
     heartbeats = heartbeats.filter(F.col("reject_reason").isNull())
@@ -192,8 +203,9 @@ def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
         F.when(F.col("_ack").isNotNull(), F.lit(1)).otherwise(F.col("processed")).alias("processed"), "_ack").checkpoint()
 
     # 4. heartbeats of the gateway while the payment was paid and acknowledged
-    metered = paid.join(ledger.filter(F.col("duration_minutes") > 0).select("id", "gateway_hash", "_ack"), "id").select(
-        "id", "gateway_hash", F.greatest("_start", "_ack").alias("_from"), "_end", "_ack").filter(
+    metered = paid.join(ledger.filter(F.col("duration_minutes") > 0).select(
+        "id", "gateway_hash", F.col("duration_minutes").alias("bought"), "_ack"), "id").select(
+        "id", "gateway_hash", "bought", F.greatest("_start", "_ack").alias("_from"), "_end", "_ack").filter(
         F.col("_ack").isNotNull() & (F.col("_end").isNull() | (F.col("_from") < F.col("_end"))))
     metered = metered.checkpoint()
     beats = heartbeats.select("gateway_hash", "event_ts", "seq")
@@ -210,7 +222,7 @@ def replay_logs(packages: DataFrame, sightings: DataFrame, purchases: DataFrame,
         F.when(F.col("_beats").isNotNull() & (F.col("duration_minutes") > 0),
                F.greatest(F.lit(0).cast("bigint"), F.col("duration_minutes") - F.lit(step) * F.col("_beats")))
         .otherwise(F.col("duration_minutes")))
-    return _cast_like(ledger, PAYMENTS), outcomes, acked
+    return _cast_like(ledger, PAYMENTS), outcomes, acked, metered
 
 
 RECONCILED = ["checkout_id", "phone", "amount", "status", "mac_address", "duration_minutes", "processed",

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotspot_analytics.functions.timeutil import parse_instant
-from hotspot_analytics.operators import access, activity, admin, asof, bookkeeping, catalog, customers, gateways, maintenance, revenue
+from hotspot_analytics.operators import (access, access_time, activity, admin, asof, bookkeeping, catalog, customers, gateways,
+                                         maintenance, revenue)
 from hotspot_analytics.sources import ingest, sinks
 from hotspot_analytics.session import fresh_path
 from hotspot_analytics.sources.tables import scan_table
@@ -301,6 +302,11 @@ def gateway_peak_load(spark, folder, last_day=SNAPSHOT_AT):
     return gateways.gateway_peak_load(ingest.ingest_auth_feed(_t(spark, folder, "auth_feed")), last_day)
 
 
+def unpaid_devices_online(spark, folder, since=SNAPSHOT_AT):
+    clients = ingest.ingest_router_clients(_t(spark, folder, "router_clients"))
+    return access_time.unpaid_devices_online(clients, *_tables_and_logs(spark, folder, since), token_key(spark))
+
+
 # ---- bookkeeping ---------------------------------------------------------------------------
 
 def receipt_reconciliation(spark, folder, until=SNAPSHOT_AT):
@@ -513,6 +519,22 @@ def stream_log_ingestion(spark, folder):
     return out
 
 
+def stream_access_expiry(spark, folder, base=None):
+    """When each customer's paid time ran out, from the logs as they are received.
+
+    The logs land below ``base`` as typed tables, each from its own checkpoint, so a later run with the same
+    ``base`` reads only what is new.  The report follows the order in which messages happened: a late message
+    corrects earlier rows.
+    """
+    base = base or fresh_path(spark, "streams/access_expiry")
+    landed = []
+    for name in ("handshakes", "purchases", "callbacks", "acks", "heartbeats"):
+        run_to_end(sj.log_ingestion_query(name, _stream(spark, folder, name), f"{base}/{name}", f"{base}/{name}/_checkpoint"))
+        landed.append(sj.landed_messages(name, _t(spark, folder, name), f"{base}/{name}"))
+    empty = [_t(spark, folder, name).limit(0) for name in ("payments", "client_sessions")]
+    return access_time.access_expiry(*empty, _t(spark, folder, "packages"), *landed, token_key(spark))
+
+
 # ---- ledger --------------------------------------------------------------------------------
 
 def _rebuilt(spark, folder, as_of):
@@ -528,17 +550,20 @@ def rebuild_ledger(spark, folder, as_of=SNAPSHOT_AT):
     return sinks.write_snapshot(_rebuilt(spark, folder, as_of), "payments")
 
 
+def _tables_and_logs(spark, folder, since):
+    """Payments, sessions and packages as exported, and the five kinds of message received from ``since`` on."""
+    cut = F.col("event_ts") >= F.lit(parse_instant(since))
+    log = lambda name: _t(spark, folder, name).filter(cut)
+    return (_t(spark, folder, "payments"), _t(spark, folder, "client_sessions"), _t(spark, folder, "packages"),
+            ingest.ingest_handshakes(log("handshakes")), ingest.ingest_purchases(log("purchases")),
+            ingest.ingest_callbacks(log("callbacks")), ingest.ingest_acks(log("acks")), ingest.ingest_heartbeats(log("heartbeats")))
+
+
 def advance_ledger(spark, folder, since=SNAPSHOT_AT):
     """Payments carried forward by the messages from ``since`` on; the new sessions are written beside them."""
     from hotspot_analytics.operators.ledger import advance_ledger as advance
 
-    cut = F.col("event_ts") >= F.lit(parse_instant(since))
-    log = lambda name: _t(spark, folder, name).filter(cut)
-    payments, sessions = advance(
-        _t(spark, folder, "payments"), _t(spark, folder, "client_sessions"), _t(spark, folder, "packages"),
-        ingest.ingest_handshakes(log("handshakes")), ingest.ingest_purchases(log("purchases")),
-        ingest.ingest_callbacks(log("callbacks")), ingest.ingest_acks(log("acks")), ingest.ingest_heartbeats(log("heartbeats")),
-        token_key(spark))
+    payments, sessions = advance(*_tables_and_logs(spark, folder, since), token_key(spark))
     sinks.write_snapshot(sessions, "client_sessions")
     return sinks.write_snapshot(payments, "payments")
 

@@ -8,6 +8,7 @@ Checkpoints and outputs are folders given by the caller.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,6 +150,7 @@ INGESTERS = {
     "handshakes": ingest.ingest_handshakes,
     "purchases": ingest.ingest_purchases,
     "callbacks": ingest.ingest_callbacks,
+    "acks": partial(ingest.ingest_acks, with_rejects=True),
     "heartbeats": ingest.ingest_heartbeats,
     "admin_actions": ingest.ingest_admin_actions,
     "auth_feed": ingest.ingest_auth_feed,
@@ -166,10 +168,7 @@ def log_ingestion_query(name: str, log: DataFrame, output: str, checkpoint: str)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         new = seen.unseen(batch, batch_id)
-        if name == "acks":
-            parsed = ingest.ingest_acks(new, dedupe=False, with_rejects=True)
-        else:
-            parsed = INGESTERS[name](new, dedupe=False)
+        parsed = INGESTERS[name](new, dedupe=False)
         if "reject_reason" not in parsed.columns:
             parsed = parsed.withColumn("reject_reason", F.lit(None).cast("string"))
         parsed.persist()
@@ -181,3 +180,8 @@ def log_ingestion_query(name: str, log: DataFrame, output: str, checkpoint: str)
             parsed.unpersist()
 
     return log.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(land)
+
+
+def landed_messages(name: str, log: DataFrame, output: str) -> DataFrame:
+    """What :func:`log_ingestion_query` accepted of the log so far; ``log`` gives the columns only."""
+    return read_all_batches(log.sparkSession, f"{output}/accepted", INGESTERS[name](log).schema)

@@ -14,13 +14,18 @@ def token(text):
     return hashlib.sha256(f"{text.strip()}{jobs.DEVELOPMENT_KEY}\n".encode()).hexdigest() if text else None
 
 
-def replay(spark, folder):
+def replay(spark, folder, since=SINCE, start=True, clients=(), watch=lambda what, at, row, payments: None):
+    """The payments after all messages; ``watch`` is told of each connection, expiry and router report."""
     packages = {r.id: r for r in jobs.package_catalog(spark, folder).collect()}
-    sessions = {r.mac_address: r.asDict() for r in spark.read.parquet(f"{folder}/client_sessions.parquet").collect()}
-    payments = [r.asDict() for r in jobs.typed_table_scan(spark, folder).collect()]
+    sessions = {r.mac_address: r.asDict() for r in spark.read.parquet(f"{folder}/client_sessions.parquet").collect() if start}
+    payments = [r.asDict() for r in jobs.typed_table_scan(spark, folder).collect() if start]
     logs = (jobs.ingest_handshakes, jobs.ingest_purchases, jobs.ingest_callbacks, jobs.ingest_acks, jobs.ingest_heartbeats)
-    messages = [(r.event_ts, i, r.seq, r) for i, log in enumerate(logs) for r in log(spark, folder).where(f"event_ts >= '{SINCE}'").collect()]
+    messages = [(r.event_ts, i, r.seq, r) for i, log in enumerate(logs) for r in log(spark, folder).where(f"event_ts >= '{since}'").collect()]
+    messages += [(r.event_ts, len(logs), r.seq, r) for r in clients]
     for at, kind, seq, m in sorted(messages, key=lambda x: x[:3]):
+        if kind == len(logs):
+            watch("seen", at, m, payments)
+            continue
         if kind != 3 and m.reject_reason:
             continue
         if kind == 0:
@@ -46,10 +51,13 @@ def replay(spark, folder):
         for p in payments if kind > 2 else ():
             if p["status"] != "PAID":
                 continue
-            if kind == 3 and p["rhid"] == m.rhid:
+            if kind == 3 and p["rhid"] == m.rhid and p["processed"] != 1:
                 p["processed"] = 1
+                watch("connected", at, p, payments)
             if kind == 4 and p["gateway_hash"] == m.gateway_hash and p["processed"] == 1 and (p["duration_minutes"] or 0) > 0:
                 p["duration_minutes"] = max(0, p["duration_minutes"] - 2)
+                if not p["duration_minutes"]:
+                    watch("expired", at, p, payments)
     return payments
 
 
