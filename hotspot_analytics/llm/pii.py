@@ -19,63 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotspot_analytics.llm.pii_examples import labelled_lines
+
 KINDS = ("email", "ip", "card", "phone", "secret", "name")
-#: Labels of the field: 0 for other words, then the kinds.
-LABELS = ("other", *KINDS)
-
-#: Labelled lines; ``[kind words]`` marks a span.  All names, numbers and secrets are made up.
-EXAMPLES = """
-name: [name Maria Lopez] and this is the house
-the name [name Tom] was there
-Dear Mr. [name Brown] , the order is on its way
-Dear Mrs. [name Anna Weber] we were there
-ask Dr. [name Keller] for that
-by Ms. [name Green] and the others
-signed: [name Paul Martin]
-The house. This is the end of the Street and the River.
-The others were there. And then it was over.
-This name was used before and the others were not
-New York
-in the United States
-The General Assembly of the United Nations
-Main Street and the North Sea
-Dear all , this is the plan
-token = [secret "04dbe1ab91ab85687d33"] the others
-The token = [secret "a81fc0de7733b1c2d9e0aa"] This
-token = [secret "9923ab0c1d8ef7aa01b2c3"]
-secret: [secret x81kq90zz7ab12] was used
-password = [secret hun7er2x9k] for this
-key = [secret "77ab01cd23ef45ab"] | there
-password: [secret Tr0ub4dor9]
-the token was used and the key was lost
-a secret is a secret and the password was lost
-key = value of the others
-the commit 0a1b2c3d4e5f60718293 was there
-write to [email jane (at) example (dot) org] for this
-mail [email info [at] example [dot] com] or ask
-[email tom (at) site (dot) net] was there
-phone [phone 555-0134] for this
-tel. [phone 030 5550199] or ask
-call [phone 555-0177-22] there
-fax: [phone 0305550123]
-mobile [phone (020) 555 0188] was used
-the others [card 4929123456781234] were there
-card [card 4929 1234 5678 1234] was used
-card: [card 5500-0000-1111-2222]
-the [card 9807915762804490] and then
-There [card 2669109448945250] on the others
-[card 3710123456789012] and this
-Licensed under the Apache License, Version 2.0.
-the General Public License, version 3.
-under CC BY-NC 4.0.
-in 1999 there were 12 houses and 3045 others
-on 2024-05-17 at 12:30 it was 17.5 of 200
-section 3.1.4 of the plan , page 12-14
-the 150000 others were there in 2021
-""".strip().splitlines()
+#: Labels of the field: 0 for other words, the kinds, and words that lead up to a span, which is how
+#: the field remembers the "name" of "my name is" for longer than one word.
+LABELS = ("other", *KINDS, "lead")
+LEAD = len(KINDS) + 1
 
 CUES = frozenset(("token", "secret", "password", "key", "mail", "phone", "tel", "call", "fax", "mobile", "card",
-                  "dear", "mr", "mrs", "ms", "dr", "name", "signed", "(at)", "[at]", "(dot)", "[dot]", "="))
+                  "dear", "mr", "mrs", "ms", "dr", "name", "signed", "contact", "regards", "sincerely", "email",
+                  "is", "was", "number", "me", "us", "by", "(at)", "[at]", "(dot)", "[dot]", "="))
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = "\"'.,;:!?|*#$%&<>{}"
 #: A field remembers the shapes of so many words before it starts anew.
@@ -88,18 +42,20 @@ def shape(word: str) -> tuple[str, ...]:
     """The features of one word."""
     core, low = word.strip(EDGES), word.lower()
     digits = 0 if core.isalpha() else sum(map(str.isdigit, core))
-    found = ["any", "title" if core[:1].isupper() and core[1:].islower() else "plain"]
+    initial = len(core) == 1 and core.isupper() and word[1:2] == "."
+    found = ["any", "initial" if initial else "capitals" if core.isupper() else
+             "title" if core[:1].isupper() and core[-1:].islower() else "plain"]
     if digits:
         letters = sum(map(str.isalpha, core))
-        size = next(str(most) for most in (2, 4, 6, 8, 12, 19, 10**9) if digits <= most)
+        size = next(str(most) for most in (2, 3, 4, 6, 8, 12, 19, 10**9) if digits <= most)
         found += [f"digits{size}", "mixed" if letters else "number", f"number{size}" if not letters else "code"]
         found += ["dash"] if re.fullmatch(r"\(?[0-9]+\)?(-[0-9]+)+", core) else []
         found += ["dot"] if "." in core else []
         found += ["colon"] if ":" in core else []
-    cue = low if low in CUES else core.lower()
+    cue = low if low in CUES else core.lower().replace("-", "_").rpartition("_")[2]  # an api_key is a key
     found += [f"cue {cue}"] if cue in CUES else []
     found += ["quoted"] if '"' in word or "'" in word else []
-    found += ["stop"] if word[-1:] in ".!?|" and cue not in CUES else []
+    found += ["stop"] if word[-1:] in ".!?|" and cue not in CUES and not initial else []
     return tuple(found)
 
 
@@ -107,6 +63,10 @@ def parse_example(line: str) -> tuple[list[str], list[int]]:
     """Words and labels of a marked line."""
     words, labels, label = [], [], 0
     for word in line.split():
+        if word[0] == "~":
+            words.append(word[1:])
+            labels.append(LEAD)
+            continue
         if word[0] == "[" and word[1:] in KINDS:
             label = LABELS.index(word[1:])
             continue
@@ -120,8 +80,8 @@ def parse_example(line: str) -> tuple[list[str], list[int]]:
 class Field:
     """A linear-chain conditional random field over :func:`shape` features of a word and its neighbours."""
 
-    def __init__(self, examples: Iterable[str] = EXAMPLES, rounds: int = 400, rate: float = 0.1, decay: float = 0.01):
-        parsed = [parse_example(line) for line in examples]
+    def __init__(self, examples: Iterable[str] | None = None, rounds: int = 300, rate: float = 0.1, decay: float = 0.01):
+        parsed = [parse_example(line) for line in (labelled_lines() if examples is None else examples)]
         names = sorted({f for words, _ in parsed for w in words for f in shape(w)})
         self.features = {name: i for i, name in enumerate(names)}
         self.codes: dict[str, int] = {}
@@ -141,7 +101,7 @@ class Field:
         means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
         for round_ in range(1, rounds + 1):
             single, double = self._expected(seen @ weights[0], weights[1], inside)
-            slopes = [np.einsum("ntf,ntk->fk", seen, truth - single), steps - double]
+            slopes = [np.tensordot(seen, truth - single, axes=([0, 1], [0, 1])), steps - double]
             for w, slope, mean, square in zip(weights, slopes, means, squares):
                 slope = slope - decay * w
                 mean += 0.1 * (slope - mean)
@@ -153,7 +113,10 @@ class Field:
     @staticmethod
     def _expected(scores: np.ndarray, steps: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Label and label-pair probabilities, by forward and backward sums."""
-        total = np.logaddexp.reduce
+        def total(values: np.ndarray, axis: int) -> np.ndarray:
+            top = values.max(axis=axis, keepdims=True)
+            return (top + np.log(np.exp(values - top).sum(axis=axis, keepdims=True))).squeeze(axis)
+
         n, longest, k = scores.shape
         ahead, back = np.zeros_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0]
@@ -297,7 +260,7 @@ def all_spans(texts: list[str], field: Field) -> list[tuple[list, list]]:
                 end = t + 1
                 while end < len(labels) and labels[end] == labels[t]:
                     end += 1
-                if labels[t]:
+                if 0 < labels[t] < LEAD:
                     start, stop = words[t].start(), words[end - 1].end()
                     while start < stop and text[start] in EDGES:
                         start += 1
@@ -330,7 +293,7 @@ SCHEMA = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                       examples: Iterable[str] = EXAMPLES) -> DataFrame:
+                       examples: Iterable[str] | None = None) -> DataFrame:
     """Every row's pattern counts, a checksum of the pattern spans, and all ``kind:start:end`` spans.
 
     Positions count code points, ends are exclusive.  A null text is empty and has no spans.
@@ -350,7 +313,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(work, SCHEMA)
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text", examples: Iterable[str] = EXAMPLES) -> DataFrame:
+def mask_personal_data(docs: DataFrame, text: str = "text", examples: Iterable[str] | None = None) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``; nulls stay null."""
     field = Field(examples)
     place = docs.columns.index(text)

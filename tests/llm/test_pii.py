@@ -31,6 +31,51 @@ def test_field_finds_unseen_spans_and_leaves_prose(field):
     assert added == [["77ab99cd01ef23aa45bb"], ["Clara"], ["555-0190"], []]
 
 
+#: Made up for the test; neither wording nor names are those of the training lines.  Spans are in brackets.
+UNSEEN = """
+Good morning, my name is [Charlotte Whitfield] and this parcel never came
+For questions about the lease contact [Rashid Qureshi] before Friday
+The form was signed by [Beatriz Almeida] last week
+Many thanks, Mr. [Oduya] , for the quick answer
+Dear [Jonathan] , thanks for coming
+We spoke to Mrs. [Henrietta Vance] about it
+Her name is [Saoirse] , I think
+Regards, [Emily Thornton]
+The password is [kitten42] so keep it safe
+api_key: [9fK2mQ8xLw3Zr7Tb]
+Set client_secret = [b7e91c04d2aa57f3308e] in the settings file
+our wifi password: [blueDoor77]
+You can call [415 555 0199] before noon
+Office phone: [(212) 555-0147]
+If in doubt call me at [646-555-0163] tonight
+Tel. [030 5550122] is the front desk
+write to [bob (at) hosting (dot) com] for a copy
+She paid with [4111 2222 3333 4445] yesterday
+Refund to card [5105105105105101] was refused
+In 2021 the Old Bridge was closed for 3 months
+New York and Los Angeles are cities
+Version 2.4.1 fixes 17 errors
+the winner was Professor Plum
+This is London calling
+Your number is 42
+The key is under the mat. Nobody called.
+They call it the Secret Garden, by the way
+A password was lost and the phone was broken
+Contact lenses are sold in packs of 30
+Is this by Monday or by Tuesday?
+The Treaty of Westphalia ended the war in 1648
+Page 212 lists 1500 names in 12 columns
+""".strip().splitlines()
+
+
+def test_wording_and_names_that_training_never_saw(field):
+    texts = [re.sub(r"[\[\]]", "", line) for line in UNSEEN]
+    wanted = {(i, text) for i, line in enumerate(UNSEEN) for text in re.findall(r"\[(.*?)\]", line)}
+    found = {(i, texts[i][start:end]) for i, (_, every) in enumerate(pii.all_spans(texts, field)) for start, _, end in every}
+    right = len(found & wanted)
+    assert right / len(wanted) >= 0.9 and right / len(found) >= 0.9, (found - wanted, wanted - found)
+
+
 def test_every_line_reaches_the_field(field, monkeypatch):
     # All names are made up for the test.
     texts = ["NAME: Maria Lopez and this is the house", "The plan.\nSIGNED: Paul Martin\n", "DEAR Tom Becker", "New York",
