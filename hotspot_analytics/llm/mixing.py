@@ -115,9 +115,9 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
         blocks: int = BLOCKS) -> DataFrame:
     """``docs`` with a row for each use of a document, and columns ``pass``, ``block`` and ``place``.
 
-    Read in the order of block and place, the rows are the mixed corpus.  A null source is one of
-    its own; a null text has its end mark only.  Repeated rows are used alike.  Columns of ``docs``
-    with those three names are replaced.
+    Read in the order of block and place, the rows are the mixed corpus.  A null source counts
+    as the empty name; a null text has its end mark only.  Repeated rows are used alike.  Columns of
+    ``docs`` with those three names are replaced; ``_source`` and ``_plan`` must not be among them.
     """
     plan = schedule(docs, doc_id, source, text, evenness, max_passes, budget).select(
         F.col("source").alias("_source"), F.struct("passes", "full", "last").alias("_plan"))

@@ -145,7 +145,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     ``labels`` holds (doc_id, quality) with quality 1 for good documents; rows with a null there,
     and ids that ``docs`` lacks, do not matter.  ``base_failed`` marks texts with too few words or
     too much repetition.  Other texts are kept unless their junk share reaches the cut-off of
-    their stratum; a null stratum is one of its own.  Repeated rows each get a verdict.
+    their stratum; a null stratum counts as the empty name.  Repeated rows each get a verdict.
     """
     judged, chosen = judge(docs, labels, doc_id, text, stratum)
     return attach_groups(judged, chosen, "stratum").select(
