@@ -7,7 +7,10 @@ import urllib.parse
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from hotspot_analytics import schemas
+from hotspot_analytics.functions import jsonx
 from hotspot_analytics.sources import ingest
 
 TS = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -116,6 +119,24 @@ def test_callbacks_result_code_rule(spark):
     assert out[1].checkout_id == "a"
 
 
+def test_each_message_is_parsed_once(spark):
+    for name, column, read in (("callbacks", "body", ingest.ingest_callbacks), ("heartbeats", "body", ingest.ingest_heartbeats),
+                               ("purchases", "response", ingest.ingest_purchases)):
+        messages = spark.createDataFrame([], schemas.LOGS[name])
+        parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+        messages = messages.union(spark.range(1).select(*[F.lit("{}").cast(f.dataType).alias(f.name) if f.name == column
+                                                          else F.lit(None).cast(f.dataType).alias(f.name) for f in messages.schema]))
+        assert parses(read(messages.repartition(2))) == parses(messages.repartition(2).select(jsonx.parse(F.col(column)))) > 0
+
+
+@pytest.mark.parametrize("size", range(9))
+def test_base64_padding(spark, size):
+    texts = ["A" * size + "=" * padding for padding in range(5)]
+    want = [js_like_decode(text) is not None for text in texts]
+    out = ingest.ingest_handshakes(log(spark, "handshakes", [(text,) for text in texts])).orderBy("seq").collect()
+    assert [r.reject_reason != "bad_base64" for r in out] == want
+
+
 def test_ack_payloads(spark):
     payloads = ["*  aa bb", "*aa*bb", "*", "aa", "* cc cc\r\n", "", "* dd　ee"]
     got = sorted((r.seq, r.rhid) for r in ingest.ingest_acks(log(spark, "acks", [(p,) for p in payloads])).collect())

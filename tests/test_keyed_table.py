@@ -58,6 +58,8 @@ def test_seen_numbers(spark, tmp_path):
         numbers = [pick.choice([pick.randrange(200), pick.randrange(32_700, 32_900), pick.randrange(1 << 40)]) for _ in range(150)]
         batch = spark.createDataFrame([(n, "x") for n in numbers + numbers[:20]], "seq bigint, body string")
         found = [r.seq for r in index.unseen(batch, version).collect()]
+        # Nothing is looked up before there is an index.
+        assert ("Join" in index.unseen(batch, version)._jdf.queryExecution().optimizedPlan().toString()) == (version > 0)
         assert sorted(found) == sorted(set(numbers) - seen)
         index.add(batch, version)
         seen |= set(numbers)
