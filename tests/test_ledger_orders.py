@@ -33,7 +33,7 @@ def replay(messages, snapshot):
     return {c: (r["status"], r["processed"], r["minutes"]) for c, r in rows.items()}
 
 
-def rebuild(spark, messages, snapshot):
+def rebuild(spark, messages, snapshot, watch=lambda callbacks: callbacks):
     names = sorted({v for _, v in messages if v} | set(snapshot))
     at = lambda i: START + dt.timedelta(minutes=i)
     table = lambda rows, schema: spark.createDataFrame(rows, schema)
@@ -54,7 +54,7 @@ def rebuild(spark, messages, snapshot):
                    "gateway_hash string, rhid string")
     before = before.selectExpr("*", "'254700000001' phone", "cast(10 as decimal(18,2)) amount", "0L session_id",
                                "timestamp'2024-12-31' created_at")
-    out = rebuild_ledger(packages, sightings, purchases, callbacks, acks, beats, KEY, "2025-02-01 00:00:00",
+    out = rebuild_ledger(packages, sightings, purchases, watch(callbacks), acks, beats, KEY, "2025-02-01 00:00:00",
                          before if snapshot else None)
     return {r.checkout_id: (r.status, r.processed, r.duration_minutes) for r in out.collect()}
 
@@ -65,6 +65,19 @@ def test_repeated_success_keeps_acknowledgement_and_metering(spark):
     assert rebuild(spark, messages, {}) == replay(messages, {}) == {"a": ("PAID", 1, 52), "b": ("PAID", 1, 58)}
 
 
+def test_callbacks_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def watched(success):
+        reads.add(1)
+        return success
+
+    messages = [("buy", "a"), ("good", "a"), ("ack", "a"), ("bad", "a"), ("good", "a"), ("beat", None)]
+    watch = lambda callbacks: callbacks.withColumn("success", F.udf(watched, "boolean")("success"))
+    assert rebuild(spark, messages, {}, watch) == replay(messages, {})
+    assert reads.value == 3
+
+
 def test_random_orders_and_a_starting_snapshot(spark):
     pick = random.Random(11)
     for start in (False, True):
