op3_personal_data: label only the stretches of words that could hold a span

Symptom: finding personal data took 745 CPU seconds a GB of text, 664 of them in Python.
Evidence: one word that might be a name or secret sent its whole line through the Viterbi search, step by step over up to hundreds of words; every new word also had its features sorted again.
Fix: bound what each word could gain by a label and search only stretches whose words could gain together, which leaves the likeliest labelling as it is; words in small letters and known shapes take a short path.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 408 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4024 -> 1995 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 96 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 185 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,6 +32,8 @@ CUES = frozenset(("token", "secret", "password", "key", "mail", "phone", "tel",
                   "is", "was", "number", "me", "us", "by", "(at)", "[at]", "(dot)", "[dot]", "="))
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = "\"'.,;:!?|*#$%&<>{}"
+#: What :func:`shape` finds in most words: small letters only, and no cue.
+PLAIN = ("any", "plain")
 #: A field remembers the shapes of so many words before it starts anew.
 REMEMBERED = 200_000
 #: So many texts are labelled together, which bounds memory.
@@ -40,6 +42,8 @@ TEXTS_AT_ONCE = 200
 
 def shape(word: str) -> tuple[str, ...]:
     """The features of one word."""
+    if word.islower() and word.isalpha() and word not in CUES:
+        return PLAIN
     core, low = word.strip(EDGES), word.lower()
     digits = 0 if core.isalpha() else sum(map(str.isdigit, core))
     initial = len(core) == 1 and core.isupper() and word[1:2] == "."
@@ -86,6 +90,7 @@ class Field:
         self.features = {name: i for i, name in enumerate(names)}
         self.codes: dict[str, int] = {}
         self.shapes: dict[tuple, int] = {(): 0}
+        self.numbers: dict[tuple[str, ...], int] = {}
         n, k, longest = len(parsed), len(LABELS), max(len(words) for words, _ in parsed)
         rows = np.zeros((n, longest + 2, len(names)))
         gold = np.zeros((n, longest), int)
@@ -133,8 +138,12 @@ class Field:
 
     def code(self, word: str) -> int:
         """A number for the word's shape; words of one shape share it."""
-        found = tuple(sorted(self.features[f] for f in shape(word) if f in self.features))
-        return self.shapes.setdefault(found, len(self.shapes))
+        names = shape(word)
+        number = self.numbers.get(names)
+        if number is None:
+            found = tuple(sorted(self.features[f] for f in names if f in self.features))
+            number = self.numbers[names] = self.shapes.setdefault(found, len(self.shapes))
+        return number
 
     def line_codes(self, lines: list[list[str]]) -> np.ndarray:
         """The numbers of all words; each different word is looked at once."""
@@ -145,16 +154,16 @@ class Field:
         return np.fromiter(map(self.codes.__getitem__, chain.from_iterable(lines)), int)
 
     def open_words(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Whether a word could gain by another label than ``other``, whatever its neighbours' labels.
+        """The most that each word could gain by another label than ``other``, whatever its neighbours' labels.
 
-        Where no word of a line could, ``other`` throughout is the likeliest labelling.
+        Words in a row that gain less than nothing together are likeliest labelled ``other`` throughout.
         """
         steps = self.steps - self.steps[0, 0]
         if steps[:, 0].max() > 0:
-            return np.ones(len(scores), bool)
+            return np.zeros(len(scores))
         best = steps.max(axis=0)[1:]
         gains = scores[:, 1:] - scores[:, :1]
-        return ((gains + best >= 0) | (first[:, None] & (gains >= 0))).any(axis=1)
+        return (gains + np.where(first[:, None], np.maximum(best, 0), best)).max(axis=1)
 
     def label(self, lines: list[list[str]]) -> list[np.ndarray]:
         """The likeliest labels of each line's words."""
@@ -174,15 +183,23 @@ class Field:
         contexts, which = np.unique((codes * (none + 1) + before) * (none + 1) + after, return_inverse=True)
         here, before, after = contexts // (none + 1) ** 2, contexts // (none + 1) % (none + 1), contexts % (none + 1)
         scores = (seen @ self.here)[here] + (seen @ self.before)[before] + (seen @ self.after)[after]
-        unsure = np.r_[0, np.cumsum(self.open_words(scores, before == none)[which])]
+        total = np.cumsum(self.open_words(scores, before == none)[which])
         scores = scores[which]
         labels = np.zeros(len(codes), int)
         out = [labels[start:start + size] for start, size in zip(starts, sizes)]
-        order = np.flatnonzero(unsure[starts + sizes] > unsure[starts])
-        if not len(order):
+        # Only words in some row that could gain are looked at further; the words around such a stretch are ``other``.
+        unsure = np.maximum.accumulate(total[::-1])[::-1] - np.minimum.accumulate(np.r_[0, total[:-1]]) > -1e-6
+        opens, closes = np.r_[True, last[:-1]], last
+        begins = np.flatnonzero(unsure & (opens | ~np.r_[False, unsure[:-1]]))
+        if not len(begins):
             return out
-        order = order[np.argsort(-sizes[order], kind="stable")]
-        starts, sizes = starts[order], sizes[order]
+        ends = np.flatnonzero(unsure & (closes | ~np.r_[unsure[1:], False]))
+        scores[begins[~opens[begins]]] += self.steps[0]
+        scores[ends[~closes[ends]]] += self.steps[:, 0]
+        last = np.zeros(len(codes), bool)
+        last[ends] = True
+        order = np.argsort(begins - ends, kind="stable")
+        starts, sizes = begins[order], (ends - begins + 1)[order]
         came = np.zeros(scores.shape, np.int8)
         for t in range(1, sizes[0]):
             at = starts[:np.searchsorted(-sizes, -t)] + t

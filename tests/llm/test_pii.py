@@ -86,6 +86,20 @@ def test_every_line_reaches_the_field(field, monkeypatch):
     assert pii.all_spans(texts, field) == found
 
 
+def test_long_lines_are_followed_only_where_a_span_could_be(field, monkeypatch):
+    # All names are made up for the test.
+    pick, words = random.Random(7), [re.sub(r"[\[\]]", "", word) for line in UNSEEN for word in line.split()]
+    lines = [pick.choices(words + ["plain", "words"] * 200, k=pick.randint(0, 120)) for _ in range(300)]
+    long = [["plain"] * 500 + "NAME: Maria Lopez".split() + ["words"] * 500]
+    found, steps, search = field.label(lines), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *args: steps.append(1) or search(*args))
+    named = field.label(long)
+    assert list(np.flatnonzero(named[0] == pii.LABELS.index("name"))) == [501, 502] and len(steps) < 50
+    monkeypatch.setattr(field, "open_words", lambda scores, first: np.ones(len(scores), bool))
+    assert any(labels.any() for labels in found)
+    assert all(map(np.array_equal, [*found, *named], field.label(lines + long)))
+
+
 def test_viterbi_equals_enumeration(field):
     from itertools import product
 
